@@ -29,6 +29,16 @@ from pyspark.sql import types as T
 from schemefit.functions.text import has_word, word_tokens
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin rows over at least twice the cluster's cores before CPU-heavy per-row work.
+
+    Adaptive execution merges small shuffle outputs into few partitions by byte size, which
+    leaves cores idle when the per-row work (hashing, model inference) dominates the bytes.
+    """
+    n = max(2 * df.sparkSession.sparkContext.defaultParallelism, 1)
+    return df.repartition(n)
+
+
 @dataclass(frozen=True)
 class EmbedderSpec:
     name: str
@@ -55,14 +65,24 @@ def embedder_spec(registry: DataFrame, model: str) -> EmbedderSpec:
 
 @F.pandas_udf(T.ArrayType(T.FloatType()))
 def _bucket_counts_to_unit(buckets: pd.Series, dims: pd.Series) -> pd.Series:
-    """Count bucket ids per row and scale to unit L2 norm (norm in double, result float32)."""
-    out = []
-    for b, d in zip(buckets, dims):
-        if b is None or len(b) == 0:
-            out.append(None)
-            continue
-        counts = np.bincount(np.asarray(b, dtype=np.int64), minlength=int(d)).astype(np.float64)
-        out.append((counts / np.sqrt(np.dot(counts, counts))).astype(np.float32))
+    """Count bucket ids per row and scale to unit L2 norm (norm in double, result float32).
+
+    One ``bincount`` over the whole Arrow batch: row r's bucket b lands in cell r*dim + b.
+    """
+    n = len(buckets)
+    if n == 0:
+        return pd.Series([], dtype=object)
+    dim = int(dims.iloc[0])
+    lengths = np.fromiter((0 if b is None else len(b) for b in buckets), dtype=np.int64, count=n)
+    out = np.full(n, None, dtype=object)
+    if lengths.sum() > 0:
+        flat = np.concatenate([np.asarray(b, dtype=np.int64) for b in buckets if b is not None and len(b)])
+        rows = np.repeat(np.arange(n, dtype=np.int64), lengths)
+        counts = np.bincount(rows * dim + flat, minlength=n * dim).reshape(n, dim).astype(np.float64)
+        norms = np.sqrt(np.einsum("ij,ij->i", counts, counts))
+        has = lengths > 0
+        unit = (counts[has] / norms[has, None]).astype(np.float32)
+        out[np.flatnonzero(has)] = list(unit)
     return pd.Series(out, dtype=object)
 
 
@@ -91,7 +111,7 @@ class HashingEmbedder:
         return _bucket_counts_to_unit(self.buckets(t), F.lit(self.dim))
 
     def embed(self, df: DataFrame, text_col: str, out_col: str = "embedding") -> DataFrame:
-        return df.withColumn(out_col, self.column(text_col))
+        return spread(df).withColumn(out_col, self.column(text_col))
 
 
 class BatchModelEmbedder:
@@ -108,7 +128,7 @@ class BatchModelEmbedder:
 
     def embed(self, df: DataFrame, text_col: str, out_col: str = "embedding") -> DataFrame:
         factory, dim, bs, normalized = self.factory, self.dim, self.batch_size, self.normalized
-        marked = df.withColumn("_embeddable", F.coalesce(has_word(text_col), F.lit(False)))
+        marked = spread(df).withColumn("_embeddable", F.coalesce(has_word(text_col), F.lit(False)))
         schema = T.StructType(
             [f for f in marked.schema.fields if f.name != "_embeddable"]
             + [T.StructField(out_col, T.ArrayType(T.FloatType()))]

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from schemefit.functions.vectors import squared_l2
+from schemefit.session import cut_lineage
 
 QUERY_CHUNK = 512
 
@@ -96,8 +97,10 @@ def knn_join(queries: DataFrame, items: DataFrame, k: int, query_key: str, item_
     ``exclude_self`` a query never lists the item with its own key (self-joins).
     """
     spark = queries.sparkSession
-    q = queries.select(F.col(query_key).alias("_qk"), F.col(vector).alias("_v"))
-    x = items.select(F.col(item_key).alias("_ik"), F.col(vector).alias("_v"))
+    # Both inputs are stored once: block sizing needs their row counts, and upstream work
+    # (de-duplication, embedding) must not run again for the join itself.
+    q = cut_lineage(queries.select(F.col(query_key).alias("_qk"), F.col(vector).alias("_v")))
+    x = cut_lineage(items.select(F.col(item_key).alias("_ik"), F.col(vector).alias("_v")))
     n_q, n_x = q.count(), x.count()
     if n_q == 0 or n_x == 0:
         qt = queries.schema[query_key].dataType
