@@ -288,3 +288,19 @@ d AS (SELECT a.slug, b.slug AS neighbor_slug, {_dist_sql('a.embedding', 'b.embed
 r AS (SELECT *, row_number() OVER (PARTITION BY slug ORDER BY distance, neighbor_slug) AS rank FROM d)
 SELECT slug, rank::BIGINT AS rank, neighbor_slug, distance FROM r WHERE rank <= 5
 """
+
+
+def cluster_scheme_vectors(spark: SparkSession, base: str, k: int = 64, model: str = DEFAULT_MODEL) -> DataFrame:
+    """Scheme vectors partitioned into k clusters of nearby programmes (a k-means fixed point)."""
+    from schemefit.operators.cluster import kmeans_fixed_point
+
+    return kmeans_fixed_point(scheme_index(spark, base, model), "slug", k)
+
+
+def approx_knn_join(spark: SparkSession, base: str, k: int = 10, model: str = DEFAULT_MODEL,
+                    n_probe: int = 8) -> DataFrame:
+    """About the k nearest scheme vectors per profile vector via an IVF index, exact distances."""
+    from schemefit.operators.ann import ivf_knn_join
+
+    return ivf_knn_join(request_index(spark, base, model), scheme_index(spark, base, model), k,
+                        "request_id", "slug", n_probe=n_probe)
