@@ -112,10 +112,11 @@ def knn_join(queries: DataFrame, items: DataFrame, k: int, query_key: str, item_
     parallelism = spark.sparkContext.defaultParallelism
     qb, ib = _block_counts(n_q, n_x, dim, parallelism, max_block_bytes)
 
-    qrep = q.withColumn("_qb", F.pmod(F.xxhash64("_qk"), F.lit(qb))).withColumn(
+    # Block ids are ints on both sides: the cogroup keys must have identical types to meet.
+    qrep = q.withColumn("_qb", F.pmod(F.xxhash64("_qk"), F.lit(qb)).cast("int")).withColumn(
         "_ib", F.explode(F.sequence(F.lit(0), F.lit(ib - 1)))
     )
-    xrep = x.withColumn("_ib", F.pmod(F.xxhash64("_ik"), F.lit(ib))).withColumn(
+    xrep = x.withColumn("_ib", F.pmod(F.xxhash64("_ik"), F.lit(ib)).cast("int")).withColumn(
         "_qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)))
     )
     qt = queries.schema[query_key].dataType

@@ -64,3 +64,11 @@ def test_knn_blocks_and_prefix_property(spark):
         order = sorted(range(300), key=lambda i: (d[i], i))[:3]
         assert [a[(q, r + 1)][0] for r in range(3)] == order
         assert [a[(q, r + 1)][1] for r in range(3)] == [d[i] for i in order]
+
+
+def test_knn_without_adaptive_execution(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        test_knn_hand_cases(spark)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
