@@ -63,27 +63,26 @@ def embedder_spec(registry: DataFrame, model: str) -> EmbedderSpec:
                         None if r["max_tokens"] is None else int(r["max_tokens"]))
 
 
-@F.pandas_udf(T.ArrayType(T.FloatType()))
-def _bucket_counts_to_unit(buckets: pd.Series, dims: pd.Series) -> pd.Series:
-    """Count bucket ids per row and scale to unit L2 norm (norm in double, result float32).
+def unit_bucket_vectors(buckets, dim: int):
+    """Arrow list<long> bucket ids per row -> list<float> unit count vectors (NULL when empty).
 
-    One ``bincount`` over the whole Arrow batch: row r's bucket b lands in cell r*dim + b.
+    One ``bincount`` over the whole batch: row r's bucket b lands in cell r*dim + b; the norm is
+    taken in double and the result rounded to float32.
     """
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
     n = len(buckets)
-    if n == 0:
-        return pd.Series([], dtype=object)
-    dim = int(dims.iloc[0])
-    lengths = np.fromiter((0 if b is None else len(b) for b in buckets), dtype=np.int64, count=n)
-    out = np.full(n, None, dtype=object)
-    if lengths.sum() > 0:
-        flat = np.concatenate([np.asarray(b, dtype=np.int64) for b in buckets if b is not None and len(b)])
-        rows = np.repeat(np.arange(n, dtype=np.int64), lengths)
-        counts = np.bincount(rows * dim + flat, minlength=n * dim).reshape(n, dim).astype(np.float64)
-        norms = np.sqrt(np.einsum("ij,ij->i", counts, counts))
-        has = lengths > 0
-        unit = (counts[has] / norms[has, None]).astype(np.float32)
-        out[np.flatnonzero(has)] = list(unit)
-    return pd.Series(out, dtype=object)
+    lengths = pc.fill_null(pc.list_value_length(buckets), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    flat = buckets.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    rows = np.repeat(np.arange(n, dtype=np.int64), lengths)
+    counts = np.bincount(rows * dim + flat, minlength=n * dim).reshape(n, dim).astype(np.float64)
+    norms = np.sqrt(np.einsum("ij,ij->i", counts, counts))
+    empty = lengths == 0
+    norms[empty] = 1.0
+    unit = (counts / norms[:, None]).astype(np.float32)
+    offsets = pa.array(np.arange(0, (n + 1) * dim, dim, dtype=np.int32))
+    return pa.ListArray.from_arrays(offsets, pa.array(unit.reshape(-1)), mask=pa.array(empty))
 
 
 class HashingEmbedder:
@@ -106,12 +105,24 @@ class HashingEmbedder:
             lambda w: F.pmod(F.conv(F.substring(F.md5(w), 1, 8), 16, 10).cast("long"), F.lit(self.dim)),
         )
 
-    def column(self, text: Column | str) -> Column:
-        t = F.col(text) if isinstance(text, str) else text
-        return _bucket_counts_to_unit(self.buckets(t), F.lit(self.dim))
-
     def embed(self, df: DataFrame, text_col: str, out_col: str = "embedding") -> DataFrame:
-        return spread(df).withColumn(out_col, self.column(text_col))
+        """Add ``out_col``: bucket ids come from built-in functions, counting and scaling run on
+        whole Arrow batches (``mapInArrow``) with no per-row Python objects."""
+        import pyarrow as pa
+
+        dim = self.dim
+        cols = [c for c in df.columns if c != out_col]
+        with_b = spread(df).select(*cols, self.buckets(F.col(text_col)).alias("_b"))
+        schema = T.StructType([f for f in df.schema.fields if f.name != out_col]
+                              + [T.StructField(out_col, T.ArrayType(T.FloatType()))])
+
+        def run(batches):
+            for rb in batches:
+                vec = unit_bucket_vectors(rb.column("_b"), dim)
+                arrays = [rb.column(c) for c in cols] + [vec]
+                yield pa.RecordBatch.from_arrays(arrays, names=cols + [out_col])
+
+        return with_b.mapInArrow(run, schema)
 
 
 class BatchModelEmbedder:

@@ -36,46 +36,116 @@ def _matrix(series: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float32) for v in series.to_numpy()]).astype(np.float64)
 
 
+def arrow_matrix(col) -> np.ndarray:
+    """A list<float> Arrow column of equal-length, NULL-free vectors as an (n, d) float64 matrix."""
+    arr = col.combine_chunks() if hasattr(col, "combine_chunks") else col
+    n = len(arr)
+    if n == 0:
+        return np.zeros((0, 0))
+    flat = arr.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    return flat.reshape(n, -1)
+
+
 def exact_sq_l2(q: np.ndarray, x: np.ndarray) -> np.ndarray:
     """Distances from one query row to item rows, summed left to right in double."""
     d = x - q
     return np.cumsum(d * d, axis=1)[:, -1] if x.shape[0] else np.zeros(0)
 
 
+EXTRA_CANDIDATES = 16
+
+
+def _key_ranks(keys: np.ndarray) -> np.ndarray:
+    """Rank of each key in binary (code point) order, for integer tie-breaks."""
+    order = np.argsort(keys, kind="stable")
+    ranks = np.empty(len(keys), dtype=np.int64)
+    ranks[order] = np.arange(len(keys))
+    return ranks
+
+
 def block_top_k(qkeys, q: np.ndarray, ikeys, x: np.ndarray, k: int, exclude_self: bool = False):
-    """Exact top-k items for every query row; yields (query_key, item_key, distance)."""
+    """Exact top-k items for every query row: arrays (query_keys, item_keys, distances).
+
+    Per chunk of queries: approximate distances by one matrix product; the k + 16 smallest per
+    row are re-scored exactly with a left-to-right sum; rows whose shortlist cannot be proven
+    to hold every item within the rounding tolerance of the k-th value are re-scored over all
+    such items.  Ties go to the smaller item key.
+    """
+    qkeys = np.asarray(qkeys, dtype=object)
+    ikeys = np.asarray(ikeys, dtype=object)
     n = x.shape[0]
+    out_q, out_i, out_d = [], [], []
     if n == 0 or q.shape[0] == 0:
-        return
-    ikeys = np.asarray(ikeys, dtype=object)
+        return np.array([], dtype=object), np.array([], dtype=object), np.array([], dtype=np.float64)
+    krank = _key_ranks(ikeys)
     position = {key: i for i, key in enumerate(ikeys)} if exclude_self else {}
     xx = np.einsum("ij,ij->i", x, x)
     xmax = float(xx.max())
+    kk = min(k, n)
+    m_cand = min(n, kk + EXTRA_CANDIDATES)
     for s in range(0, q.shape[0], QUERY_CHUNK):
         qc = q[s:s + QUERY_CHUNK]
+        qk = qkeys[s:s + QUERY_CHUNK]
+        rows = qc.shape[0]
         qq = np.einsum("ij,ij->i", qc, qc)
         approx = qq[:, None] + xx[None, :] - 2.0 * (qc @ x.T)
         if exclude_self:
-            for r in range(qc.shape[0]):
-                j = position.get(qkeys[s + r])
-                if j is not None:
-                    approx[r, j] = np.inf
-        kk = min(k, n)
-        kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
+            hit = [(r, position[key]) for r, key in enumerate(qk) if key in position]
+            if hit:
+                rr, cc = zip(*hit)
+                approx[list(rr), list(cc)] = np.inf
         tol = 1e-7 * (qq + xmax) + 1e-12
-        for r in range(qc.shape[0]):
-            if not np.isfinite(kth[r]):
-                cand = np.flatnonzero(np.isfinite(approx[r]))
+        if m_cand < n:
+            cand = np.argpartition(approx, m_cand - 1, axis=1)[:, :m_cand]
+        else:
+            cand = np.broadcast_to(np.arange(n), (rows, n))
+        cand_approx = np.take_along_axis(approx, cand, axis=1)
+        kth = np.partition(cand_approx, kk - 1, axis=1)[:, kk - 1]
+        complete = np.isfinite(kth) & ((m_cand == n) | (cand_approx.max(axis=1) > kth + tol))
+        good = np.flatnonzero(complete)
+        if good.size:
+            cg = cand[good]
+            diff = x[cg] - qc[good][:, None, :]
+            exact = np.cumsum(diff * diff, axis=2)[..., -1]
+            exact[~np.isfinite(cand_approx[good])] = np.inf
+            o1 = np.argsort(krank[cg], axis=1, kind="stable")
+            e1 = np.take_along_axis(exact, o1, axis=1)
+            o2 = np.argsort(e1, axis=1, kind="stable")
+            top = np.take_along_axis(o1, o2, axis=1)[:, :kk]
+            top_i = np.take_along_axis(cg, top, axis=1)
+            top_d = np.take_along_axis(exact, top, axis=1)
+            keep = np.isfinite(top_d)
+            out_q.append(np.repeat(qk[good], kk).reshape(-1, kk)[keep])
+            out_i.append(ikeys[top_i][keep])
+            out_d.append(top_d[keep])
+        for r in np.flatnonzero(~complete):
+            row = approx[r]
+            if np.isfinite(kth[r]):
+                idx = np.flatnonzero(row <= kth[r] + tol[r])
             else:
-                cand = np.flatnonzero(approx[r] <= kth[r] + tol[r])
-            if cand.size == 0:
+                idx = np.flatnonzero(np.isfinite(row))
+            if idx.size == 0:
                 continue
-            exact = exact_sq_l2(qc[r], x[cand])
-            keys = ikeys[cand]
-            order = sorted(range(cand.size), key=lambda j: (exact[j], keys[j]))[:kk]
-            qk = qkeys[s + r]
-            for j in order:
-                yield qk, keys[j], float(exact[j])
+            exact = exact_sq_l2(qc[r], x[idx])
+            order = np.lexsort((krank[idx], exact))[:kk]
+            out_q.append(np.repeat(qk[r:r + 1], order.size))
+            out_i.append(ikeys[idx[order]])
+            out_d.append(exact[order])
+    if not out_q:
+        return np.array([], dtype=object), np.array([], dtype=object), np.array([], dtype=np.float64)
+    return np.concatenate(out_q), np.concatenate(out_i), np.concatenate(out_d)
+
+
+def arrow_top_k(qtable, xtable, k: int, exclude_self: bool, qtype, itype):
+    """Cogroup kernel on Arrow tables (_qk, _v) and (_ik, _v) -> table (_qk, _ik, distance)."""
+    import pyarrow as pa
+
+    qkeys = qtable.column("_qk").to_numpy(zero_copy_only=False)
+    ikeys = xtable.column("_ik").to_numpy(zero_copy_only=False)
+    qk, ik, d = block_top_k(qkeys, arrow_matrix(qtable.column("_v")), ikeys, arrow_matrix(xtable.column("_v")),
+                            k, exclude_self)
+    return pa.table({"_qk": pa.array(list(qk), type=qtype), "_ik": pa.array(list(ik), type=itype),
+                     "distance": pa.array(d, type=pa.float64())})
 
 
 def _block_counts(n_queries: int, n_items: int, dim: int, parallelism: int,
@@ -124,15 +194,17 @@ def knn_join(queries: DataFrame, items: DataFrame, k: int, query_key: str, item_
     out_schema = T.StructType([T.StructField("_qk", qt), T.StructField("_ik", it),
                                T.StructField("distance", T.DoubleType())])
 
-    def pair(qpdf: pd.DataFrame, xpdf: pd.DataFrame) -> pd.DataFrame:
-        rows = list(block_top_k(qpdf["_qk"].to_numpy(dtype=object), _matrix(qpdf["_v"]),
-                                xpdf["_ik"].to_numpy(dtype=object), _matrix(xpdf["_v"]), k, exclude_self))
-        return pd.DataFrame(rows, columns=["_qk", "_ik", "distance"])
+    from pyspark.sql.pandas.types import to_arrow_type
+
+    qa, ia = to_arrow_type(qt), to_arrow_type(it)
+
+    def pair(qtable, xtable):
+        return arrow_top_k(qtable, xtable, k, exclude_self, qa, ia)
 
     cands = (
         qrep.groupBy("_qb", "_ib")
         .cogroup(xrep.groupBy("_qb", "_ib"))
-        .applyInPandas(pair, out_schema)
+        .applyInArrow(pair, out_schema)
     )
     w = Window.partitionBy("_qk").orderBy("distance", "_ik")
     return (
