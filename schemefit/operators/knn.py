@@ -27,7 +27,9 @@ from pyspark.sql import types as T
 from schemefit.functions.vectors import squared_l2
 from schemefit.session import cut_lineage
 
-QUERY_CHUNK = 512
+# Python task memory does not spill: a query chunk's distance matrix is QUERY_CHUNK x block items
+# doubles (256 x 22,000 x 8 B = 45 MB at the default 64 MB item blocks of 384-d vectors).
+QUERY_CHUNK = 256
 
 
 def _matrix(series: pd.Series) -> np.ndarray:
@@ -152,15 +154,15 @@ def _block_counts(n_queries: int, n_items: int, dim: int, parallelism: int,
                   max_block_bytes: int) -> tuple[int, int]:
     item_blocks = max(1, math.ceil(n_items * dim * 8 / max_block_bytes))
     query_blocks = max(1, math.ceil(n_queries * dim * 8 / max_block_bytes))
-    # Enough block pairs to keep every core busy.
-    while query_blocks * item_blocks < parallelism and query_blocks < max(1, n_queries):
+    # Enough block pairs to keep every core busy twice over.
+    while query_blocks * item_blocks < 2 * parallelism and query_blocks < max(1, n_queries):
         query_blocks += 1
     return query_blocks, item_blocks
 
 
 def knn_join(queries: DataFrame, items: DataFrame, k: int, query_key: str, item_key: str,
              vector: str = "embedding", exclude_self: bool = False,
-             max_block_bytes: int = 256 << 20) -> DataFrame:
+             max_block_bytes: int = 64 << 20) -> DataFrame:
     """Exact k nearest items for every query: (query_key, rank, item_key, distance).
 
     ``queries`` and ``items`` hold one valid vector per key (see ``valid_for_model``).  With

@@ -142,3 +142,23 @@ def test_upsert_is_idempotent_and_keeps_absent_slugs(spark, sf001, tmp_path):
     (tmp_path / "catalog" / "v999999999999999-dead").mkdir()
     rerun = plan.upsert_catalog_job(spark, cur, "t_ns", "cat", root)
     assert sorted(map(tuple, spark.table(rerun).collect()), key=repr) == after
+
+
+def test_ingest_csv_files_with_inferred_types(spark, tmp_path):
+    from schemefit.sources.exports import read_export_files
+
+    # Made-up catalog files: one valid with numeric and boolean extras, one missing a column.
+    good = ("Scheme Name,schemeCategory,Level,Tags,Details,Benefits,Eligibility,Max Age,Amount,Online,Unnamed: 0\n"
+            'A,Farming,State,"a,b","x ""q""",Cash,Farmers,60,1.5,true,0\n'
+            "B,NA,Central,,y,,Students,,2,FALSE,1\n")
+    bad = "Scheme Name,Details\nC,z\n"
+    (tmp_path / "good.csv").write_text(good)
+    (tmp_path / "bad.csv").write_text(bad)
+    rows, rejected = plan.ingest_csv(read_export_files(spark, str(tmp_path / "*.csv")))
+    types = dict(rows.dtypes)
+    assert types["max_age"] == "bigint" and types["amount"] == "double" and types["online"] == "boolean"
+    assert "unnamed:_0" not in types
+    got = {r["scheme_name"]: r for r in rows.collect()}
+    assert got["A"]["search_context"] == 'A | Farming | State | a,b | x "q" | Farmers'
+    assert got["B"]["schemecategory"] == "" and got["B"]["max_age"] is None and got["B"]["online"] is False
+    assert [r["file_name"].endswith("bad.csv") for r in rejected.collect()] == [True]
