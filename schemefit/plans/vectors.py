@@ -304,3 +304,13 @@ def approx_knn_join(spark: SparkSession, base: str, k: int = 10, model: str = DE
 
     return ivf_knn_join(request_index(spark, base, model), scheme_index(spark, base, model), k,
                         "request_id", "slug", n_probe=n_probe)
+
+
+def quarantine_vectors_job(spark: SparkSession, base: str, quarantine_root: str) -> DataFrame:
+    """Write invalid stored vectors with their problem to a quarantine table (a new version
+    under ``quarantine_root``) and return the valid rows for search."""
+    from schemefit.sources.versioned import write_version
+
+    keep, bad = split_valid_vectors(spark, base)
+    write_version(bad, quarantine_root)
+    return keep

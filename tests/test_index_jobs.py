@@ -69,3 +69,21 @@ def test_model_embedder_runs_per_batch(spark):
     assert out[2] is None and out[3] is None
     v = np.asarray(out[1])
     assert abs(np.linalg.norm(v) - 1) < 1e-6 and v[2] == 0
+
+
+def test_profiles_refuse_an_index_built_by_another_model(spark, sf001, tmp_path):
+    root = str(tmp_path / "idx")
+    plan.build_index_job(spark, sf001, root, model="textenc-s-384-v1")
+    with pytest.raises(ValueError):
+        plan.embed_profiles_for_index(spark, sf001, root, model="textenc-s-384-v2")
+    assert plan.embed_profiles_for_index(spark, sf001, root, model="textenc-s-384-v1").count() > 0
+
+
+def test_vector_quarantine_splits_rows(spark, sf001, tmp_path):
+    from schemefit.plans import vectors
+    from schemefit.sources.versioned import read_latest
+
+    keep = vectors.quarantine_vectors_job(spark, sf001, str(tmp_path / "q"))
+    bad = read_latest(spark, str(tmp_path / "q"))
+    assert bad.count() == vectors.validate_vectors(spark, sf001).count() > 0
+    assert keep.count() > 0 and "problem" not in keep.columns
