@@ -134,3 +134,26 @@ def exact_copy_groups(raw: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
+
+
+def with_previous(rows: DataFrame, key: str, order: list[str], fields: list[str], ts: str,
+                  bucket_hours: int = 24) -> DataFrame:
+    """Add ``_prev``: the struct of ``fields`` of the row before each row of its ``key``.
+
+    Rows are ordered by ``order`` (ascending, NULL lowest), whose first column is the timestamp
+    ``ts``.  The window runs per (key, time bucket), so a key with a long history is spread over
+    many tasks; the first row of a bucket takes the last row of the key's previous non-empty
+    bucket from a small per-bucket summary ordered per key.
+    """
+    from pyspark.sql import Window
+
+    from schemefit.functions.timebuckets import utc_floor
+
+    b = rows.withColumn("_bucket", utc_floor(ts, "hour", bucket_hours))
+    row = F.struct(*[F.col(c) for c in order + [f for f in fields if f not in order]])
+    in_bucket = Window.partitionBy(key, "_bucket").orderBy(*order)
+    b = b.withColumn("_row", row).withColumn("_lag", F.lag("_row").over(in_bucket))
+    last = b.groupBy(key, "_bucket").agg(F.max("_row").alias("_last"))
+    carry = last.select(key, "_bucket", F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket")).alias("_carry"))
+    return b.join(carry, [key, "_bucket"], "left").withColumn(
+        "_prev", F.coalesce("_lag", "_carry")).drop("_bucket", "_row", "_lag", "_carry")

@@ -55,6 +55,46 @@ FROM r WHERE _rn = 1
 """
 
 
+CHANGE_FIELDS = (
+    "scheme_name", "details", "benefits", "eligibility", "application", "documents", "level",
+    "schemecategory", "tags", "source_url",
+)
+# Version order: scrape time, then the tie-break fields, then the remaining columns, ascending.
+CHANGE_ORDER = ("scraped_at", "eligibility", "benefits", "details", "scheme_name", "unnamed_0", "application",
+                "documents", "level", "schemecategory", "tags", "source_url")
+
+
+def scheme_change_log(spark: SparkSession, base: str) -> DataFrame:
+    """Every rescrape that changed a scheme's content, with the fields that changed.
+
+    Distinct scraped rows with a scrape time are ordered per slug; each is compared with the
+    one before it (raw values, NULL equal to NULL).
+    """
+    rows = scheme_raw(spark, base).where(F.col("scraped_at").isNotNull()).distinct()
+    prev = cat.with_previous(rows, "slug", list(CHANGE_ORDER), list(CHANGE_FIELDS), "scraped_at")
+    diffs = F.array_compact(F.array(*[
+        F.when(~F.col(c).eqNullSafe(F.col(f"_prev.{c}")), F.lit(c)) for c in CHANGE_FIELDS]))
+    return (
+        prev.where(F.col("_prev").isNotNull())
+        .select("slug", F.col("_prev.scraped_at").alias("previous_at"), F.col("scraped_at").alias("changed_at"),
+                diffs.alias("changed_fields"))
+        .where(F.size("changed_fields") > 0)
+    )
+
+
+SCHEME_CHANGE_LOG_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM scheme_raw WHERE scraped_at IS NOT NULL),
+o AS (SELECT *, {', '.join(f"lag({c}) OVER w AS p_{c}" for c in ("scraped_at",) + CHANGE_FIELDS)},
+             row_number() OVER w AS _rn
+      FROM d WINDOW w AS (PARTITION BY slug ORDER BY {', '.join(f"{c} ASC NULLS FIRST" for c in CHANGE_ORDER)}))
+SELECT slug, p_scraped_at AS previous_at, scraped_at AS changed_at,
+       list_filter([{', '.join(f"CASE WHEN {c} IS DISTINCT FROM p_{c} THEN '{c}' END" for c in CHANGE_FIELDS)}],
+                   lambda x: x IS NOT NULL) AS changed_fields
+FROM o WHERE _rn > 1 AND len(list_filter([{', '.join(f"CASE WHEN {c} IS DISTINCT FROM p_{c} THEN '{c}' END" for c in CHANGE_FIELDS)}],
+                   lambda x: x IS NOT NULL)) > 0
+"""
+
+
 def duplicate_scheme_records(spark: SparkSession, base: str) -> DataFrame:
     """Scraped rows stored more than once, exactly alike: one row per group of copies."""
     return cat.exact_copy_groups(scheme_raw(spark, base)).select("slug", "scraped_at", "copies")

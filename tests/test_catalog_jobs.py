@@ -16,6 +16,7 @@ CASES = [
     (plan.schemes_by_category_level, plan.SCHEMES_BY_CATEGORY_LEVEL_SQL),
     (plan.tag_counts, plan.TAG_COUNTS_SQL),
     (plan.truncated_contexts, plan.TRUNCATED_CONTEXTS_SQL),
+    (plan.scheme_change_log, plan.SCHEME_CHANGE_LOG_SQL),
 ]
 
 
