@@ -26,3 +26,15 @@ def test_matches_sql(spark, request, job, sql, which):
     base = request.getfixturevalue(which)
     n = assert_same_rows(job(spark, base), sql, base)
     assert n > 0
+
+
+def test_item_ids_depend_only_on_slug(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from schemefit.operators.ids import with_item_ids
+
+    full = dict(plan.assign_item_ids(spark, sf001).collect())
+    assert len(set(full.values())) == len(full) and None not in full.values()
+    cur = plan.curated(spark, sf001).select("slug")
+    part = dict(with_item_ids(cur.where(F.col("slug") > "m").repartition(5).orderBy(F.rand(1))).collect())
+    assert part and all(full[s] == i for s, i in part.items())
