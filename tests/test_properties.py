@@ -61,3 +61,36 @@ def test_knn_independent_of_partitioning_and_prefix(spark, n_items, k, seed):
         d = np.cumsum((xs.astype(np.float64) - qs[q].astype(np.float64)) ** 2, axis=1)[:, -1]
         order = sorted(range(n_items), key=lambda i: (d[i], f"s{i:03d}"))
         assert slug == f"s{order[rank - 1]:03d}" and dist == d[order[rank - 1]]
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(1, 3), st.integers(0, 5 * 24 * 60)), min_size=1, max_size=120),
+       st.sampled_from([10, 30, 90]))
+def test_sessionize_matches_brute_force(spark, events, gap_minutes):
+    import datetime as dt
+
+    from schemefit.operators.requests import sessionize
+
+    t0 = dt.datetime(2026, 3, 1, 22, 0)
+    rows = [(i, acct, t0 + dt.timedelta(minutes=m)) for i, (acct, m) in enumerate(events)]
+    df = spark.createDataFrame(rows, "id long, acct long, ts timestamp")
+    got = {r["id"]: (r["session_no"], r["session_start"]) for r in
+           sessionize(df, "acct", "ts", "id", gap_minutes * 60).collect()}
+    for acct in {a for _, a, _ in rows}:
+        mine = sorted((ts, i) for i, a, ts in rows if a == acct)
+        n, start, prev = 0, None, None
+        for ts, i in mine:
+            if prev is None or (ts - prev).total_seconds() > gap_minutes * 60:
+                n, start = n + 1, ts
+            assert got[i] == (n, start)
+            prev = ts
+
+
+def test_global_row_number_is_a_total_order(spark):
+    from schemefit.operators.ranking import global_row_number
+
+    rows = [(i, i % 17, f"k{i % 5}") for i in range(500)]
+    df = spark.createDataFrame(rows, "id long, score long, tag string").repartition(9)
+    out = global_row_number(df, [F.col("score").desc(), F.col("id")], "n").collect()
+    want = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert sorted((r["n"], r["id"]) for r in out) == [(n + 1, r[0]) for n, r in enumerate(want)]
