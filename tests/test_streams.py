@@ -84,3 +84,25 @@ def test_registered_streams_run(spark, sf001):
 
     out = match.match_stream(spark, sf001)
     assert out.count() == out.select("request_id").distinct().count() > 0
+
+
+def test_continuous_stream_picks_up_new_files(spark, sf001, tmp_path):
+    import time
+
+    from schemefit.streaming.sinks import start_stream
+
+    paths = _split_by_arrival(spark, f"{sf001}/profile_requests.parquet", str(tmp_path / "src"), "received_at", 3)
+    live = str(tmp_path / "live")
+    root = str(tmp_path / "job")
+    _stage(paths, 1, live)
+    q = start_stream(sreq.dedupe_request_writer(spark, live, root), f"{root}/ckpt", every="1 second")
+    try:
+        _stage(paths, 3, live)
+        deadline = time.time() + 120
+        want = requests.dedupe_requests(spark, sf001).count()
+        while time.time() < deadline and sreq.read_deduplicated(spark, root).count() < want:
+            q.processAllAvailable()
+    finally:
+        q.stop()
+    got = sorted(map(tuple, sreq.read_deduplicated(spark, root).collect()))
+    assert got == sorted(map(tuple, requests.dedupe_requests(spark, sf001).drop("n_rows", "n_deliveries").collect()))
