@@ -261,3 +261,16 @@ def match_profiles(spark: SparkSession, base: str, k: int = 2, model: str = DEFA
         F.concat(rp.report_header(title), rp.join_sections(F.col("_ss"))).alias("report"),
         F.size("_ss").cast("long").alias("n_matches"),
     )
+
+
+def retrieval_distance_by_rank(spark: SparkSession, base: str, k: int = 2, model: str = DEFAULT_MODEL) -> DataFrame:
+    """Distribution of retrieval distance per rank over all profile vectors, to watch match
+    quality drift: requests, mean, and approximate median and 90th percentile per rank."""
+    hits = neighbours(spark, base, k, model)
+    q = F.percentile_approx("distance", [0.5, 0.9], 10_000)
+    return hits.groupBy("rank").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.avg("distance").alias("mean_distance"),
+        q.alias("_q"),
+    ).select("rank", "n_requests", "mean_distance", F.col("_q")[0].alias("p50_distance"),
+             F.col("_q")[1].alias("p90_distance"))

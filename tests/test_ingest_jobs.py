@@ -162,3 +162,15 @@ def test_ingest_csv_files_with_inferred_types(spark, tmp_path):
     assert got["A"]["search_context"] == 'A | Farming | State | a,b | x "q" | Farmers'
     assert got["B"]["schemecategory"] == "" and got["B"]["max_age"] is None and got["B"]["online"] is False
     assert [r["file_name"].endswith("bad.csv") for r in rejected.collect()] == [True]
+
+
+def test_catalog_source_reconciliation(spark, sf001):
+    from schemefit.plans.catalog import curated
+
+    out = {r["slug"]: r for r in plan.catalog_source_reconciliation(spark, sf001).collect()}
+    scraped = {r["slug"]: r for r in curated(spark, sf001).collect()}
+    exported = {r["slug"] for r in plan.curate_catalog(spark, sf001).collect() if r["slug"] is not None}
+    assert set(out) == set(scraped) | exported
+    for slug, r in out.items():
+        assert r["in_scrapes"] == (slug in scraped) and r["in_exports"] == (slug in exported)
+        assert (r["differing_fields"] is None) == (not (r["in_scrapes"] and r["in_exports"]))

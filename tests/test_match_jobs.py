@@ -66,3 +66,15 @@ def test_match_profiles_end_to_end(spark, sf001):
     assert len(rows) == len(ids) == n_requests
     assert all(r["report"].startswith("## Matches\n\n") for r in rows)
     assert max(r["n_matches"] for r in rows) == 2
+
+
+def test_retrieval_distance_by_rank(spark, sf001):
+    from schemefit.plans import vectors
+
+    out = {r["rank"]: r for r in plan.retrieval_distance_by_rank(spark, sf001).collect()}
+    hits = vectors.knn_join(spark, sf001).collect()
+    for rank in (1, 2):
+        ds = [h["distance"] for h in hits if h["rank"] == rank]
+        assert out[rank]["n_requests"] == len(ds)
+        assert abs(out[rank]["mean_distance"] - sum(ds) / len(ds)) < 1e-9
+    assert out[1]["p50_distance"] <= out[2]["p50_distance"]
