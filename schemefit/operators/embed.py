@@ -35,9 +35,9 @@ def spread(df: DataFrame) -> DataFrame:
     Adaptive execution merges small shuffle outputs into few partitions by byte size, which
     leaves cores idle when the per-row work (hashing, model inference) dominates the bytes.
     """
-    spark = df.sparkSession
-    n = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
-    return df.repartition(n)
+    from schemefit.session import work_partitions
+
+    return df.repartition(work_partitions(df.sparkSession))
 
 
 @dataclass(frozen=True)

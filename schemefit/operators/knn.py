@@ -162,11 +162,12 @@ def _block_counts(n_queries: int, n_items: int, dim: int, parallelism: int,
 
 def knn_join(queries: DataFrame, items: DataFrame, k: int, query_key: str, item_key: str,
              vector: str = "embedding", exclude_self: bool = False,
-             max_block_bytes: int = 64 << 20) -> DataFrame:
+             max_block_bytes: int = 64 << 20, dim: int | None = None) -> DataFrame:
     """Exact k nearest items for every query: (query_key, rank, item_key, distance).
 
     ``queries`` and ``items`` hold one valid vector per key (see ``valid_for_model``).  With
-    ``exclude_self`` a query never lists the item with its own key (self-joins).
+    ``exclude_self`` a query never lists the item with its own key (self-joins).  ``dim``, when
+    known, saves a look at the data for block sizing.
     """
     spark = queries.sparkSession
     # Both inputs are stored once: block sizing needs their row counts, and upstream work
@@ -180,7 +181,8 @@ def knn_join(queries: DataFrame, items: DataFrame, k: int, query_key: str, item_
         schema = T.StructType([T.StructField(query_key, qt), T.StructField("rank", T.LongType()),
                                T.StructField(item_key, it), T.StructField("distance", T.DoubleType())])
         return spark.createDataFrame([], schema)
-    dim = len(x.select("_v").first()[0])
+    if dim is None:
+        dim = len(x.select("_v").first()[0])
     parallelism = spark.sparkContext.defaultParallelism
     qb, ib = _block_counts(n_q, n_x, dim, parallelism, max_block_bytes)
 

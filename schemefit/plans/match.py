@@ -23,7 +23,7 @@ from schemefit.operators.requests import distinct_requests
 from schemefit.plans.catalog import curated
 from schemefit.plans.sqlparts import CURATED_CTE, strip_ws, tokens
 from schemefit.plans.vectors import DEFAULT_MODEL, Q_SQL, V_SQL, _dist_sql, request_index, scheme_index
-from schemefit.session import cut_lineage
+from schemefit.session import cut_lineage, work_partitions
 from schemefit.sources.tables import read_table
 
 HASH_DIM = 384
@@ -69,7 +69,7 @@ def match_top2(spark: SparkSession, base: str, k: int = 2) -> DataFrame:
     cat = curated(spark, base).select("slug", "scheme_name", "search_context")
     items = emb.embed(cat.select("slug", "search_context"), "search_context").where(F.col("embedding").isNotNull())
     queries = emb.embed(profiles(spark, base), "profile").where(F.col("embedding").isNotNull())
-    hits = knn.knn_join(queries, items, k, "request_id", "slug")
+    hits = knn.knn_join(queries, items, k, "request_id", "slug", dim=HASH_DIM)
     return hits.join(cat.select("slug", "scheme_name"), "slug").select(
         "request_id", "rank", "slug", "scheme_name", "distance")
 
@@ -90,7 +90,9 @@ FROM r JOIN curated USING (slug) WHERE rank <= 2
 
 
 def neighbours(spark: SparkSession, base: str, k: int = 2, model: str = DEFAULT_MODEL) -> DataFrame:
-    return knn.knn_join(request_index(spark, base, model), scheme_index(spark, base, model), k, "request_id", "slug")
+    dim = embedder_spec(read_table(spark, base, "embedders"), model).dim
+    return knn.knn_join(request_index(spark, base, model), scheme_index(spark, base, model), k, "request_id", "slug",
+                        dim=dim)
 
 
 def payload(spark: SparkSession, base: str) -> DataFrame:
@@ -220,7 +222,7 @@ def generate_analysis(spark: SparkSession, base: str, generator=None) -> DataFra
     """Run the generator once per rendered prompt (at most 200 new tokens, stop at the
     end-of-turn marker) and clean each answer; failures are recorded per row."""
     gen = generator if generator is not None else DigestGenerator()
-    prompts = render_prompt(spark, base).repartition(spark.sparkContext.defaultParallelism, "request_id")
+    prompts = render_prompt(spark, base).repartition(work_partitions(spark), "request_id")
     answered = cut_lineage(generate(prompts, gen))
     return answered.select("request_id", "rank", "slug", "prompt", "completion",
                            rp.clean_completion("completion").alias("analysis"), "error")
@@ -240,7 +242,7 @@ def match_profiles(spark: SparkSession, base: str, k: int = 2, model: str = DEFA
     prof = profiles(spark, base)
     queries = emb.embed(prof, "profile").where(F.col("embedding").isNotNull())
     hits = knn.knn_join(queries.select("request_id", "embedding"), items.select("slug", "embedding"), k,
-                        "request_id", "slug")
+                        "request_id", "slug", dim=spec.dim)
     pairs = (
         hits.join(cat.select("slug", "scheme_name", "eligibility", "benefits"), "slug")
         .join(prof, "request_id")
@@ -248,7 +250,7 @@ def match_profiles(spark: SparkSession, base: str, k: int = 2, model: str = DEFA
                 rp.render_prompt("scheme_name", "eligibility", "benefits", "profile").alias("prompt"))
     )
     gen = generator if generator is not None else DigestGenerator()
-    answered = cut_lineage(generate(pairs.repartition(spark.sparkContext.defaultParallelism, "request_id"), gen))
+    answered = cut_lineage(generate(pairs.repartition(work_partitions(spark), "request_id"), gen))
     sections = answered.select(
         "request_id",
         F.struct("rank", rp.render_section("scheme_name", F.coalesce(rp.clean_completion("completion"), F.lit("")))

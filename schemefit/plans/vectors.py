@@ -234,8 +234,9 @@ FROM p LEFT JOIN q USING (request_id) LEFT JOIN v USING (slug)
 
 def knn_join(spark: SparkSession, base: str, k: int = 2, model: str = DEFAULT_MODEL) -> DataFrame:
     """Exact k nearest scheme vectors for every logged profile vector."""
+    dim = embedder_spec(read_table(spark, base, "embedders"), model).dim
     return knn.knn_join(request_index(spark, base, model), scheme_index(spark, base, model), k,
-                        "request_id", "slug")
+                        "request_id", "slug", dim=dim)
 
 
 def _knn_sql(k: int) -> str:
@@ -276,8 +277,9 @@ FROM d ORDER BY distance, slug LIMIT 2
 def scheme_neighbors(spark: SparkSession, base: str, k: int = 5, model: str = DEFAULT_MODEL) -> DataFrame:
     """Each scheme's k nearest other schemes by vector."""
     idx = scheme_index(spark, base, model)
+    dim = embedder_spec(read_table(spark, base, "embedders"), model).dim
     out = knn.knn_join(idx, idx.withColumnRenamed("slug", "neighbor_slug"), k, "slug", "neighbor_slug",
-                       exclude_self=True)
+                       exclude_self=True, dim=dim)
     return out
 
 

@@ -43,3 +43,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def table_path(base: str, name: str) -> str:
     return os.path.join(base, name) if "://" not in base else f"{base.rstrip('/')}/{name}"
+
+
+def work_partitions(spark: SparkSession) -> int:
+    """Partitions for CPU-heavy per-row work: at least twice the cores and at least the
+    configured shuffle partitions, so large inputs keep their parallelism."""
+    return max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
