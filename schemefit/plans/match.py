@@ -228,18 +228,18 @@ def generate_analysis(spark: SparkSession, base: str, generator=None) -> DataFra
                            rp.clean_completion("completion").alias("analysis"), "error")
 
 
-def match_profiles(spark: SparkSession, base: str, k: int = 2, model: str = DEFAULT_MODEL,
-                   generator=None, embed_factory=None, title: str = rp.DEFAULT_TITLE) -> DataFrame:
-    """End to end for a table of profiles: embed, retrieve k schemes, generate and report.
+def match_profile_table(spark: SparkSession, base: str, prof: DataFrame, k: int = 2, model: str = DEFAULT_MODEL,
+                        generator=None, embed_factory=None, title: str = rp.DEFAULT_TITLE) -> DataFrame:
+    """Reports for a table of profiles (request_id, profile) against the curated catalog.
 
     The catalog is embedded with the registered model (or its hashing stand-in when no model
-    factory is given), profiles with the same embedder; blank profiles get the title alone.
+    factory is given), profiles with the same embedder; a profile without matches (blank, or
+    no letter or digit) gets the title alone.
     """
     spec = embedder_spec(read_table(spark, base, "embedders"), model)
     emb = embedder_for(spec, embed_factory)
     cat = curated(spark, base)
     items = emb.embed(cat.select("slug", "search_context"), "search_context").where(F.col("embedding").isNotNull())
-    prof = profiles(spark, base)
     queries = emb.embed(prof, "profile").where(F.col("embedding").isNotNull())
     hits = knn.knn_join(queries.select("request_id", "embedding"), items.select("slug", "embedding"), k,
                         "request_id", "slug", dim=spec.dim)
@@ -265,14 +265,13 @@ def match_profiles(spark: SparkSession, base: str, k: int = 2, model: str = DEFA
     )
 
 
-def retrieval_distance_by_rank(spark: SparkSession, base: str, k: int = 2, model: str = DEFAULT_MODEL) -> DataFrame:
-    """Distribution of retrieval distance per rank over all profile vectors, to watch match
-    quality drift: requests, mean, and approximate median and 90th percentile per rank."""
-    hits = neighbours(spark, base, k, model)
-    q = F.percentile_approx("distance", [0.5, 0.9], 10_000)
-    return hits.groupBy("rank").agg(
-        F.count(F.lit(1)).alias("n_requests"),
-        F.avg("distance").alias("mean_distance"),
-        q.alias("_q"),
-    ).select("rank", "n_requests", "mean_distance", F.col("_q")[0].alias("p50_distance"),
-             F.col("_q")[1].alias("p90_distance"))
+def match_profiles(spark: SparkSession, base: str, k: int = 2, model: str = DEFAULT_MODEL,
+                   generator=None, embed_factory=None, title: str = rp.DEFAULT_TITLE) -> DataFrame:
+    """End to end for every submitted profile: embed, retrieve k schemes, generate and report."""
+    return match_profile_table(spark, base, profiles(spark, base), k, model, generator, embed_factory, title)
+
+
+def match_profile_text(spark: SparkSession, base: str, text: str, **options) -> DataFrame:
+    """The report for one profile typed by a user, computed by the same distributed matcher."""
+    prof = spark.createDataFrame([(0, text)], "request_id long, profile string")
+    return match_profile_table(spark, base, prof, **options).select("report")

@@ -78,3 +78,12 @@ def test_retrieval_distance_by_rank(spark, sf001):
         assert out[rank]["n_requests"] == len(ds)
         assert abs(out[rank]["mean_distance"] - sum(ds) / len(ds)) < 1e-9
     assert out[1]["p50_distance"] <= out[2]["p50_distance"]
+
+
+def test_match_one_profile_text(spark, sf001):
+    # A made-up profile typed by a user.
+    text = "I am a 45 year old widowed farmer earning 50,000 a year and need financial help."
+    report = plan.match_profile_text(spark, sf001, text).first()["report"]
+    assert report.startswith("## Matches\n\n### ") and report.count("**Analysis:** stub:") == 2
+    blank = plan.match_profile_text(spark, sf001, "   ").first()["report"]
+    assert blank == "## Matches\n\n"
