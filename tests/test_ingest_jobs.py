@@ -174,3 +174,18 @@ def test_catalog_source_reconciliation(spark, sf001):
     for slug, r in out.items():
         assert r["in_scrapes"] == (slug in scraped) and r["in_exports"] == (slug in exported)
         assert (r["differing_fields"] is None) == (not (r["in_scrapes"] and r["in_exports"]))
+
+
+def test_curate_catalog_job_replaces_table_and_schema(spark, sf001, tmp_path):
+    from schemefit.sources.tables import overwrite_table
+
+    root = str(tmp_path / "ingest")
+    # an older table with another schema under the same name
+    overwrite_table(spark.createDataFrame([(1, "x")], "a long, b string"), "curation_ns", "catalog", f"{root}/catalog")
+    name, rejected = plan.curate_catalog_job(spark, sf001, "curation_ns", "catalog", root)
+    table = spark.table(name)
+    assert table.columns[:3] == ["export_id", "record_no", "slug"] and "a" not in table.columns
+    assert table.count() == plan.curate_catalog(spark, sf001).count()
+    status = {r["export_id"]: r["status"] for r in plan.validate_exports(spark, sf001).collect()}
+    assert {r["export_id"] for r in rejected.collect()} == {k for k, v in status.items() if v == "rejected"}
+    assert "curation_ns" in [d.name for d in spark.catalog.listDatabases()]
