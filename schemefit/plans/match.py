@@ -66,7 +66,8 @@ def profiles(spark: SparkSession, base: str) -> DataFrame:
 def match_top2(spark: SparkSession, base: str, k: int = 2) -> DataFrame:
     """Flagship: each profile's k closest current schemes, hashing embedder on both sides."""
     emb = hashing_embedder()
-    cat = curated(spark, base).select("slug", "scheme_name", "search_context")
+    # stored once: it feeds both the catalog embedding and the name lookup of the hits
+    cat = cut_lineage(curated(spark, base).select("slug", "scheme_name", "search_context"))
     items = emb.embed(cat.select("slug", "search_context"), "search_context").where(F.col("embedding").isNotNull())
     queries = emb.embed(profiles(spark, base), "profile").where(F.col("embedding").isNotNull())
     hits = knn.knn_join(queries, items, k, "request_id", "slug", dim=HASH_DIM)
@@ -238,7 +239,7 @@ def match_profile_table(spark: SparkSession, base: str, prof: DataFrame, k: int
     """
     spec = embedder_spec(read_table(spark, base, "embedders"), model)
     emb = embedder_for(spec, embed_factory)
-    cat = curated(spark, base)
+    cat = cut_lineage(curated(spark, base).select("slug", "scheme_name", "eligibility", "benefits", "search_context"))
     items = emb.embed(cat.select("slug", "search_context"), "search_context").where(F.col("embedding").isNotNull())
     queries = emb.embed(prof, "profile").where(F.col("embedding").isNotNull())
     hits = knn.knn_join(queries.select("request_id", "embedding"), items.select("slug", "embedding"), k,
