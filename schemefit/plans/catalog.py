@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schemefit.functions.missing import MISSING_TOKENS, MISSING_TOKENS_SQL, is_missing_token
+from schemefit.functions.missing import MISSING_TOKENS_SQL, is_missing_token
 from schemefit.functions.text import char_length, is_padded, split_list, tidy_code, token_count
 from schemefit.operators import catalog as cat
 from schemefit.plans.sqlparts import CURATED_CTE, CURRENT_ROWS_CTE, null_token, tokens, trim_ws

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schemefit.functions import report as rp
-from schemefit.functions.text import WORD_PATTERN
 from schemefit.operators import knn
 from schemefit.operators.embed import HashingEmbedder, embedder_for, embedder_spec
 from schemefit.operators.generate import MAX_NEW_TOKENS, DigestGenerator, generate

@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from schemefit.operators import knn
 from schemefit.plans import vectors as plan
