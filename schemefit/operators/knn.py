@@ -163,18 +163,21 @@ def _block_counts(n_queries: int, n_items: int, dim: int, parallelism: int,
 def knn_join(queries: DataFrame, items: DataFrame, k: int, query_key: str, item_key: str,
              vector: str = "embedding", exclude_self: bool = False,
              max_block_bytes: int = 64 << 20, dim: int | None = None,
-             items_stored: bool = False) -> DataFrame:
+             items_stored: bool = False, queries_stored: bool = False) -> DataFrame:
     """Exact k nearest items for every query: (query_key, rank, item_key, distance).
 
     ``queries`` and ``items`` hold one valid vector per key (see ``valid_for_model``).  With
     ``exclude_self`` a query never lists the item with its own key (self-joins).  ``dim``, when
-    known, saves a look at the data for block sizing.  ``items_stored`` says the item side is
-    already materialized (a fixed index reused by many calls) and need not be stored again.
+    known, saves a look at the data for block sizing.  ``items_stored`` / ``queries_stored`` say a side is
+    already materialized (a fixed index, or an input the caller reuses) and need not be stored
+    again.
     """
     spark = queries.sparkSession
     # Both inputs are stored once: block sizing needs their row counts, and upstream work
     # (de-duplication, embedding) must not run again for the join itself.
-    q = cut_lineage(queries.select(F.col(query_key).alias("_qk"), F.col(vector).alias("_v")))
+    q = queries.select(F.col(query_key).alias("_qk"), F.col(vector).alias("_v"))
+    if not queries_stored:
+        q = cut_lineage(q)
     x = items.select(F.col(item_key).alias("_ik"), F.col(vector).alias("_v"))
     if not items_stored:
         x = cut_lineage(x)

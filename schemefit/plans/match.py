@@ -158,7 +158,10 @@ SELECT request_id, rank::BIGINT AS rank, slug, {_prompt_sql()} AS prompt FROM a
 def assemble_report(spark: SparkSession, base: str, title: str = rp.DEFAULT_TITLE) -> DataFrame:
     """One ranked Markdown report per request with a valid vector, from its retrieved
     neighbours and the latest successful logged answer about each."""
-    hits = attach_payload(spark, base)
+    dim = embedder_spec(read_table(spark, base, "embedders"), DEFAULT_MODEL).dim
+    queries = cut_lineage(request_index(spark, base))
+    raw_hits = knn.knn_join(queries, scheme_index(spark, base), 2, "request_id", "slug", dim=dim, queries_stored=True)
+    hits = raw_hits.join(payload(spark, base), "slug")
     answers = (
         read_table(spark, base, "completions")
         .where(F.col("error").isNull())
@@ -170,7 +173,7 @@ def assemble_report(spark: SparkSession, base: str, title: str = rp.DEFAULT_TITL
         "request_id",
         F.struct("rank", rp.render_section("scheme_name", F.coalesce("analysis", F.lit(""))).alias("section")).alias("_s"),
     )
-    every = request_index(spark, base).select(
+    every = queries.select(
         "request_id", F.lit(None).cast(sections.schema["_s"].dataType).alias("_s"))
     grouped = sections.unionByName(every).groupBy("request_id").agg(F.array_sort(F.collect_list("_s")).alias("_ss"))
     return grouped.select(
