@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from schemefit.functions import report as rp
 from schemefit.functions.text import split_list
-from schemefit.functions.timebuckets import seconds_between, utc_floor, utc_month
+from schemefit.functions.timebuckets import utc_floor, utc_month
 from schemefit.operators.ranking import global_row_number
 from schemefit.plans.catalog import curated, scheme_raw
 from schemefit.plans.sqlparts import CURATED_CTE, strip_ws, trim_ws, utc_trunc
@@ -206,24 +206,28 @@ def completion_latency(spark: SparkSession, base: str) -> DataFrame:
     arrival = read_table(spark, base, "profile_requests").groupBy("request_id").agg(
         F.min("received_at").alias("_arrived")
     )
-    lat = seconds_between("created_at", "_arrived")
-    return (
-        c.join(arrival, "request_id")
-        .groupBy("model")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.min(lat).alias("min_seconds"),
-            F.avg(lat).alias("avg_seconds"),
-            F.max(lat).alias("max_seconds"),
-        )
+    # Integer microseconds sum exactly, so the mean does not depend on summation order.
+    lat_us = F.unix_micros("created_at") - F.unix_micros("_arrived")
+    per = c.join(arrival, "request_id").groupBy("model").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(lat_us).alias("_min"),
+        F.sum(lat_us).alias("_sum"),
+        F.max(lat_us).alias("_max"),
+    )
+    return per.select(
+        "model", "n",
+        (F.col("_min").cast("double") / F.lit(1e6)).alias("min_seconds"),
+        (F.col("_sum").cast("double") / F.col("n").cast("double") / F.lit(1e6)).alias("avg_seconds"),
+        (F.col("_max").cast("double") / F.lit(1e6)).alias("max_seconds"),
     )
 
 
 COMPLETION_LATENCY_SQL = """
 WITH c AS (SELECT DISTINCT completion_id, request_id, model, created_at FROM completions),
 a AS (SELECT request_id, min(received_at) AS arrived FROM profile_requests GROUP BY request_id),
-l AS (SELECT model, (epoch_us(created_at) - epoch_us(arrived)) / 1e6 AS lat FROM c JOIN a USING (request_id))
-SELECT model, count(*)::BIGINT AS n, min(lat) AS min_seconds, avg(lat) AS avg_seconds, max(lat) AS max_seconds
+l AS (SELECT model, epoch_us(created_at) - epoch_us(arrived) AS us FROM c JOIN a USING (request_id))
+SELECT model, count(*)::BIGINT AS n, min(us)::DOUBLE / 1e6 AS min_seconds,
+       sum(us)::DOUBLE / count(*)::DOUBLE / 1e6 AS avg_seconds, max(us)::DOUBLE / 1e6 AS max_seconds
 FROM l GROUP BY model
 """
 
