@@ -87,3 +87,35 @@ def test_match_one_profile_text(spark, sf001):
     assert report.startswith("## Matches\n\n### ") and report.count("**Analysis:** stub:") == 2
     blank = plan.match_profile_text(spark, sf001, "   ").first()["report"]
     assert blank == "## Matches\n\n"
+
+
+def test_match_profiles_agrees_with_flagship_retrieval(spark, sf001):
+    import hashlib
+
+    from schemefit.functions import report as rp2
+
+    reports = {r["request_id"]: r["report"] for r in plan.match_profiles(spark, sf001, model="lexhash-384").collect()}
+    top = {}
+    for r in plan.match_top2(spark, sf001).collect():
+        top.setdefault(r["request_id"], []).append((r["rank"], r["slug"], r["scheme_name"]))
+    cat = {r["slug"]: r for r in plan.curated(spark, sf001).collect()}
+    prof = {r["request_id"]: r["profile"] for r in plan.profiles(spark, sf001).collect()}
+    checked = 0
+    for rid, hits in top.items():
+        expected = "## Matches\n\n"
+        for _, slug, name in sorted(hits):
+            c = cat[slug]
+            prompt = spark.range(1).select(rp2.render_prompt(
+                F.lit(c["scheme_name"]), F.lit(c["eligibility"]), F.lit(c["benefits"]),
+                F.lit(prof[rid]).cast("string"))).first()[0] if checked < 3 else None
+            if prompt is not None:
+                analysis = "stub:" + hashlib.md5(prompt.encode("utf-8")).hexdigest()
+                expected += f"### {name}\n**Analysis:** {analysis}\n---\n"
+        if checked < 3:
+            assert reports[rid] == expected
+        else:
+            names = [line[4:] for line in reports[rid].split("\n") if line.startswith("### ")]
+            assert names == [n for _, _, n in sorted(hits)]
+        checked += 1
+    assert checked == len(top) > 0
+    assert all(reports[r] == "## Matches\n\n" for r in reports if r not in top)
