@@ -30,14 +30,24 @@ from schemefit.functions.text import has_word, word_tokens
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin rows over at least twice the cluster's cores before CPU-heavy per-row work.
+    """Round-robin a small input over the cluster before CPU-heavy per-row work.
 
     Adaptive execution merges small shuffle outputs into few partitions by byte size, which
     leaves cores idle when the per-row work (hashing, model inference) dominates the bytes.
+    Only inputs whose estimated size is below (work partitions x advisory partition size) are
+    redistributed; larger inputs already arrive in enough partitions and are not shuffled
+    again.
     """
-    from schemefit.session import work_partitions
-
-    return df.repartition(work_partitions(df.sparkSession))
+    from schemefit.session import estimated_bytes, work_partitions
+
+    spark = df.sparkSession
+    n = work_partitions(spark)
+    jvm = spark.sparkContext._jvm
+    advisory = jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
+        spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB"))
+    if estimated_bytes(df) >= n * advisory:
+        return df
+    return df.repartition(n)
 
 
 @dataclass(frozen=True)

@@ -49,3 +49,9 @@ def work_partitions(spark: SparkSession) -> int:
     """Partitions for CPU-heavy per-row work: at least twice the cores and at least the
     configured shuffle partitions, so large inputs keep their parallelism."""
     return max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate for ``df`` (an upper bound for scans and aggregations)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
