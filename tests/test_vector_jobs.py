@@ -71,3 +71,25 @@ def test_knn_without_adaptive_execution(spark):
         test_knn_hand_cases(spark)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_vector_problem_precedence(spark):
+    from schemefit.operators.vectors import problem_column, with_registry
+
+    # Made-up vectors, one per problem, checked in order of precedence.
+    nan, inf = float("nan"), float("inf")
+    rows = [
+        ("a", "ghost", [1.0, 0.0]),
+        ("b", "m2", None),
+        ("c", "m2", [1.0, 0.0, 0.0]),
+        ("d", "m2", [None, nan]),
+        ("e", "m2", [nan, 0.0]),
+        ("f", "m2", [inf, 0.0]),
+        ("g", "m2", [0.6, 0.8]),
+        ("h", "ghost", None),
+    ]
+    vecs = spark.createDataFrame(rows, "slug string, model string, embedding array<float>")
+    reg = spark.createDataFrame([("m2", 2)], "model string, dim int")
+    got = {r["slug"]: r["problem"] for r in with_registry(vecs, reg).select("slug", problem_column().alias("problem")).collect()}
+    assert got == {"a": "unknown_model", "b": "null_vector", "c": "wrong_length", "d": "null_element",
+                   "e": "non_finite", "f": "non_finite", "g": None, "h": "unknown_model"}
