@@ -116,7 +116,7 @@ def test_payload_round_trips(spark, request, which):
 def test_payload_csv_edge_values(spark, tmp_path):
     from schemefit.sources.payload import read_payload_csv, write_payload_csv
 
-    vals = ["", None, " p ", "NA", "a\r\nb", 'x\n"q", \\', "\tpad\t", "a | b", "नमस्ते"]
+    vals = ["", None, " p ", "NA", "a\r\nb", 'x\n"q", \\', "\tpad\t", "a | b", "नमस्ते", "\\N", "\x00", "null", ""]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "id long, v string")
     write_payload_csv(df, str(tmp_path / "p"))
     back = dict(read_payload_csv(spark, str(tmp_path / "p"), df.schema).collect())
