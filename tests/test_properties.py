@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from schemefit.functions.missing import MISSING_TOKENS
 from schemefit.operators import knn
 from schemefit.sources import exports as ex
+from schemefit.sources.payload import NULL_MARKER
 
 FIELD = st.one_of(st.text(alphabet=list('ab ,"\n\r\t|é\\'), max_size=8), st.sampled_from(["NA", "null", ""]))
 
@@ -94,3 +95,18 @@ def test_global_row_number_is_a_total_order(spark):
     out = global_row_number(df, [F.col("score").desc(), F.col("id")], "n").collect()
     want = sorted(rows, key=lambda r: (-r[1], r[0]))
     assert sorted((r["n"], r["id"]) for r in out) == [(n + 1, r[0]) for n, r in enumerate(want)]
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.text(
+    alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters=NULL_MARKER), max_size=12)),
+    min_size=1, max_size=40))
+def test_payload_csv_round_trip(spark, tmp_path_factory, values):
+    # Any text round-trips except the single reserved NULL marker character.
+    from schemefit.sources.payload import read_payload_csv, write_payload_csv
+
+    df = spark.createDataFrame(list(enumerate(values)), "id long, v string")
+    root = str(tmp_path_factory.mktemp("payload"))
+    write_payload_csv(df, root)
+    back = dict(read_payload_csv(spark, root, df.schema).collect())
+    assert [back[i] for i in range(len(values))] == values
