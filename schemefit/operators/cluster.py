@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from schemefit.session import cut_lineage
+from schemefit.session import cut_lineage, ship_package
 
 _ASSIGN_TYPE = T.StructType([T.StructField("cluster", T.IntegerType()), T.StructField("distance", T.DoubleType())])
 
@@ -59,6 +59,7 @@ def kmeans_fixed_point(points: DataFrame, key: str, k: int, vector: str = "embed
                        ml_iterations: int = 20, max_rounds: int = 100) -> DataFrame:
     """Cluster one vector per ``key`` into ``k`` clusters: (key, cluster, distance)."""
     spark = points.sparkSession
+    ship_package(spark)
     sc = spark.sparkContext
     pts = cut_lineage(points.select(key, F.col(vector).alias("_x")).withColumn("_mlv", array_to_vector("_x")))
     model = KMeans(k=k, seed=seed, maxIter=ml_iterations, tol=0.0, featuresCol="_mlv").fit(pts)

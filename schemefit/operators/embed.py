@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from schemefit.functions.text import has_word, word_tokens
+from schemefit.session import ship_package
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -121,6 +122,7 @@ class HashingEmbedder:
         whole Arrow batches (``mapInArrow``) with no per-row Python objects."""
         import pyarrow as pa
 
+        ship_package(df.sparkSession)
         dim = self.dim
         cols = [c for c in df.columns if c != out_col]
         with_b = spread(df).select(*cols, self.buckets(F.col(text_col)).alias("_b"))
@@ -149,6 +151,7 @@ class BatchModelEmbedder:
         self.name, self.dim, self.max_tokens, self.normalized = spec.name, spec.dim, spec.max_tokens, spec.normalized
 
     def embed(self, df: DataFrame, text_col: str, out_col: str = "embedding") -> DataFrame:
+        ship_package(df.sparkSession)
         factory, dim, bs, normalized = self.factory, self.dim, self.batch_size, self.normalized
         marked = spread(df).withColumn("_embeddable", F.coalesce(has_word(text_col), F.lit(False)))
         schema = T.StructType(

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from schemefit.functions.vectors import squared_l2
-from schemefit.session import cut_lineage
+from schemefit.session import cut_lineage, ship_package
 
 # Python task memory does not spill: a query chunk's distance matrix is QUERY_CHUNK x block items
 # doubles (256 x 22,000 x 8 B = 45 MB at the default 64 MB item blocks of 384-d vectors).
@@ -173,6 +173,7 @@ def knn_join(queries: DataFrame, items: DataFrame, k: int, query_key: str, item_
     again.
     """
     spark = queries.sparkSession
+    ship_package(spark)
     # Both inputs are stored once: block sizing needs their row counts, and upstream work
     # (de-duplication, embedding) must not run again for the join itself.
     q = queries.select(F.col(query_key).alias("_qk"), F.col(vector).alias("_v"))

@@ -55,3 +55,32 @@ def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate for ``df`` (an upper bound for scans and aggregations)."""
     size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(size if isinstance(size, int) else size.toString())
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session's application.
+
+    Steps that run Python on executors (Arrow batch kernels, model calls) import this package
+    there.  Where it is not installed on the executors, it is zipped once per application and
+    shipped with ``addPyFile``, which distributes it with the job.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(pkg_dir)
+    out = os.path.join(tempfile.mkdtemp(prefix="schemefit-pyfiles-"), "schemefit.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(root, name)
+                    z.write(path, os.path.relpath(path, parent))
+    sc.addPyFile(out)
+    _SHIPPED.add(app)
