@@ -56,7 +56,7 @@ def _assign_udf(centers_bc, keep_tol: float = 1e-12):
 
 
 def kmeans_fixed_point(points: DataFrame, key: str, k: int, vector: str = "embedding", seed: int = 7,
-                       ml_iterations: int = 20, max_rounds: int = 100) -> DataFrame:
+                       ml_iterations: int = 10, max_rounds: int = 100) -> DataFrame:
     """Cluster one vector per ``key`` into ``k`` clusters: (key, cluster, distance)."""
     spark = points.sparkSession
     ship_package(spark)
