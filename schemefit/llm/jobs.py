@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from schemefit.llm.byte_bpe import round_trip_digests
 from schemefit.llm.line_dedup import dedup_lines
+from schemefit.llm.near_duplicates import near_duplicate_groups
+from schemefit.llm.quality_rules import rate_quality
 from schemefit.llm.secret_scan import BASE_KINDS, scan_secrets
 from schemefit.llm.storage import read_table
 from schemefit.llm.token_counts import count_tokens
@@ -54,3 +56,17 @@ def token_budget(spark: SparkSession, base: str) -> DataFrame:
     return count_tokens(read_table(spark, base, "documents").select("doc_id", "text")).select(
         "doc_id", "n_bytes", "n_tokens", "over_limit"
     )
+
+
+def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Text statistics of every document and whether the quality rules keep it."""
+    docs = read_table(spark, base, "documents").select("doc_id", "lang", "source", "text")
+    return rate_quality(docs).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        F.coalesce("kept", F.lit(False)).alias("kept"), "distance",
+    )
+
+
+def near_duplicate_census(spark: SparkSession, base: str) -> DataFrame:
+    """The near-duplicate group of every document and whether it is the one to keep."""
+    return near_duplicate_groups(read_table(spark, base, "documents").select("doc_id", "text"))
