@@ -12,15 +12,16 @@ from schemefit.session import ship_package
 
 
 def map_texts(
-    docs: DataFrame, text: Column, keep: list[str], add: str, per_batch: Callable[[], Callable[[pa.Array], list[pa.Array]]]
+    docs: DataFrame, inputs: Column | list[Column], keep: list[str], add: str, per_batch: Callable[[], Callable[..., list[pa.Array]]]
 ) -> DataFrame:
-    """Add the columns of schema ``add`` to ``docs``, computed from ``text`` batch by batch.
+    """Add the columns of schema ``add`` to ``docs``, computed from ``inputs`` batch by batch.
 
-    ``per_batch`` is called once per task and returns the function for each batch's texts, which
-    gives one array per added column.  ``keep`` names the columns of ``docs`` to return; added
+    ``per_batch`` is called once per task and returns the function for each batch: it takes one
+    array per input column and gives one per added column.  ``keep`` names the columns of ``docs`` to return; added
     columns replace kept ones of the same name.  The rows stay where they are: no shuffle.
     """
     ship_package(docs.sparkSession)
+    inputs = inputs if isinstance(inputs, list) else [inputs]
     added = docs.sparkSession.createDataFrame([], add).schema
     names = {f.name for f in added}
     kept = [f for f in docs.schema if f.name in keep and f.name not in names]
@@ -32,8 +33,9 @@ def map_texts(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = per_batch()
         for batch in batches:
-            columns = batch.columns[:-1] + compute(batch.column(batch.num_columns - 1))
+            columns = batch.columns[: len(kept)] + compute(*batch.columns[len(kept) :])
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    out = docs.select(*renamed, text.cast("string").alias("text")).mapInArrow(run, schema)
+    given = [column.alias(f"in{i}") for i, column in enumerate(inputs)]
+    out = docs.select(*renamed, *given).mapInArrow(run, schema)
     return out.toDF(*[f.name for f in kept], *added.names)

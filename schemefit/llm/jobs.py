@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schemefit.llm.byte_bpe import round_trip_digests
+from schemefit.llm.decontaminate import find_contamination
+from schemefit.llm.html_text import extract_main_text
+from schemefit.llm.license_scan import scan_licenses
 from schemefit.llm.line_dedup import dedup_lines
 from schemefit.llm.near_duplicates import near_duplicate_groups
 from schemefit.llm.quality_rules import rate_quality
 from schemefit.llm.secret_scan import BASE_KINDS, scan_secrets
 from schemefit.llm.storage import read_table
 from schemefit.llm.token_counts import count_tokens
+from schemefit.llm.toxicity import fit_chain, score_toxicity
 
 
 def shared_line_removal(spark: SparkSession, base: str) -> DataFrame:
@@ -70,3 +74,32 @@ def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_census(spark: SparkSession, base: str) -> DataFrame:
     """The near-duplicate group of every document and whether it is the one to keep."""
     return near_duplicate_groups(read_table(spark, base, "documents").select("doc_id", "text"))
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """How much of each document repeats benchmark items, and which ones."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    found = find_contamination(docs, read_table(spark, base, "benchmark")).drop("text")
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated",
+    )
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_table(spark, base, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def license_inventory(spark: SparkSession, base: str) -> DataFrame:
+    """Licences that each document's notices name, with the sentences that tell."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    return scan_licenses(docs).select("doc_id", "licenses", "license_sentences")
+
+
+def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Probability that each document is junk and that it is toxic, with the verdicts."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    labels = read_table(spark, base, "labels").select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
+    chain = fit_chain(docs, labels, ("junk", "toxic"))
+    return score_toxicity(docs, chain).select("doc_id", "p_junk", "p_toxic", F.col("is_toxic").alias("toxic"))
