@@ -27,11 +27,11 @@ MIN_PERCENT = 75
 
 #: 24 bands of 4 hashes: a pair at the threshold shares none once in 9,000 times.
 BANDS, BAND_ROWS = 24, 4
-SIGNATURE = 128
+SIGNATURE = 384
 #: Signature hashes compared before each decision to go on.
-BATCH = 16
+BATCH = 32
 #: Probability with which a pair at the threshold may be pruned at one decision.
-MISS = 1e-5
+MISS = 1e-3
 #: Buckets are compared in blocks of about this many members.
 BLOCK = 1024
 
@@ -50,18 +50,16 @@ def _shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _signature(shingles: np.ndarray) -> np.ndarray:
-    """For each hash function, the smallest value over the set."""
-    out = np.full(SIGNATURE, 0xFFFFFFFF, np.uint32)
-    for at in range(0, len(shingles), 2048):
-        values = (shingles[at : at + 2048] * _FACTORS[:, None] + _OFFSETS[:, None]) >> np.uint64(32)
-        np.minimum(out, values.min(1).astype(np.uint32), out=out)
-    return out
+    """For each hash function, 16 bits of the smallest value over the set."""
+    out = np.full(SIGNATURE, 0xFFFFFFFFFFFFFFFF, np.uint64)
+    for at in range(0, len(shingles), 1024):
+        np.minimum(out, (shingles[at : at + 1024] * _FACTORS[:, None] + _OFFSETS[:, None]).min(1), out=out)
+    return (mix(out) & np.uint64(0xFFFF)).astype(np.uint16)
 
 
 def _summaries(texts: pa.Array) -> list[pa.Array]:
-    """Set size, set digest, band keys and sketch (one byte per signature hash) of each text."""
-    sizes, digests, bands, sketches = [], [], [], []
-    salt = np.arange(1, BANDS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    """Set size, set digest, band keys and signature of each text."""
+    sizes, digests, bands, signatures = [], [], [], []
     for shingles in _shingle_sets(texts):
         sizes.append(len(shingles))
         low = int(np.bitwise_xor.reduce(mix(shingles))) if len(shingles) else 0
@@ -69,19 +67,16 @@ def _summaries(texts: pa.Array) -> list[pa.Array]:
         digests.append(low.to_bytes(8, "little") + high.to_bytes(8, "little"))
         if len(shingles):
             signature = _signature(shingles)
-            keys = salt.copy()
-            for column in signature[: BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS).T:
-                keys = mix(keys * np.uint64(31) + column)
-            bands.append(keys.view(np.int64))
-            sketches.append(signature.astype(np.uint8).tobytes())
+            bands.append(signature[: BANDS * BAND_ROWS].view(np.int64))  # four hashes make one key
+            signatures.append(signature.tobytes())
         else:
             bands.append([])
-            sketches.append(b"")
+            signatures.append(b"")
     return [
         pa.array(sizes, pa.int64()),
         pa.array(digests, pa.binary()),
         pa.array(bands, pa.list_(pa.int64())),
-        pa.array(sketches, pa.binary()),
+        pa.array(signatures, pa.binary()),
     ]
 
 
@@ -101,7 +96,7 @@ def least_matches(threshold: float = MIN_PERCENT / 100, miss: float = MISS) -> l
     return bounds
 
 
-def _compare(sketches: np.ndarray, sizes: np.ndarray, i: np.ndarray, j: np.ndarray, bounds: list[int]):
+def _compare(signatures: np.ndarray, sizes: np.ndarray, i: np.ndarray, j: np.ndarray, bounds: list[int]):
     """The pairs that survive all batches, with their number of matching hashes."""
     low, high = np.minimum(sizes[i], sizes[j]), np.maximum(sizes[i], sizes[j])
     fits = 100 * low >= MIN_PERCENT * high
@@ -109,22 +104,23 @@ def _compare(sketches: np.ndarray, sizes: np.ndarray, i: np.ndarray, j: np.ndarr
     matches = np.zeros(len(i), np.int64)
     for k, least in enumerate(bounds):
         batch = slice(k * BATCH, (k + 1) * BATCH)
-        matches += (sketches[i, batch] == sketches[j, batch]).sum(1)
+        matches += (signatures[i, batch] == signatures[j, batch]).sum(1)
         on = matches >= least
         i, j, matches = i[on], j[on], matches[on]
     return i, j, matches
 
 
 def _bucket_pairs(every: bool):
-    """Pairs of documents from rows (bucket, side, doc, size, component, sketch) sorted by bucket.
+    """Pairs of documents from rows (bucket, band, side, doc, size, component, signature) sorted by bucket.
 
     All pairs of a bucket's members from different components are compared, side 0 with side 1 or,
     within a block, all with all.  With ``every`` all survivors come back; else only the best
     partner of each member and the best one before it, which is enough to join most groups.
+    A pair that shares several bands is reported by the first of them.
     """
     bounds = least_matches()
 
-    def pairs_of(bucket, side, doc, size, component, sketches) -> tuple[np.ndarray, np.ndarray]:
+    def pairs_of(bucket, band, side, doc, size, component, signatures) -> tuple[np.ndarray, np.ndarray]:
         n = len(doc)
         run_end = np.searchsorted(bucket, bucket, side="right")
         found_i, found_j, found_m = [], [], []
@@ -132,13 +128,17 @@ def _bucket_pairs(every: bool):
         while len(at := at[at + step < run_end[at]]):
             j = at + step
             apart = (component[at] != component[j]) & ((side[at] != side[j]) | (side[at] == -1))
-            i, j, m = _compare(sketches, size, at[apart], j[apart], bounds)
+            i, j, m = _compare(signatures, size, at[apart], j[apart], bounds)
             found_i.append(i), found_j.append(j), found_m.append(m)
             step += 1
         if not found_i:
             return doc[:0], doc[:0]
         i, j, m = map(np.concatenate, (found_i, found_j, found_m))
-        if not every:
+        if every:
+            keys = signatures[:, : BANDS * BAND_ROWS].view(np.int64)
+            new = (keys[i] == keys[j]).argmax(1) == band[i]
+            i, j = i[new], j[new]
+        else:
             order = np.argsort(m, kind="stable")
             best, before = np.full(n, -1), np.full(n, -1)
             best[i[order]] = j[order]
@@ -150,9 +150,9 @@ def _bucket_pairs(every: bool):
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush(rows: pa.Table) -> pa.RecordBatch:
-            columns = [rows.column(i).to_numpy() for i in range(5)]
-            sketches = np.frombuffer(b"".join(rows.column(5).to_pylist()), np.uint8).reshape(-1, SIGNATURE)
-            a, b = pairs_of(*columns, sketches)
+            columns = [rows.column(i).to_numpy() for i in range(6)]
+            signatures = np.frombuffer(b"".join(rows.column(6).to_pylist()), np.uint16).reshape(-1, SIGNATURE)
+            a, b = pairs_of(*columns, signatures)
             return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
         rest: pa.Table | None = None
@@ -173,7 +173,7 @@ def _bucket_pairs(every: bool):
 def _proposals(members: DataFrame, buckets: DataFrame, every: bool) -> DataFrame:
     """Pairs (a, b) of similar signatures and different components, from all buckets.
 
-    ``buckets`` has (bucket, blocks, doc).  A bucket of several blocks is compared within each
+    ``buckets`` has (band, bucket, blocks, doc).  A bucket of several blocks is compared within each
     block first; with ``every``, each pair of blocks meets too, in a task of its own.
     """
     own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
@@ -184,12 +184,13 @@ def _proposals(members: DataFrame, buckets: DataFrame, every: bool) -> DataFrame
         buckets.withColumn("own", own)
         .withColumn("other", F.explode(blocks))
         .select(
-            F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"),
+            F.xxhash64("band", "bucket", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"),
             F.when(F.col("own") == F.col("other"), -1).when(F.col("own") < F.col("other"), 0).otherwise(1).alias("side"),
+            "band",
             "doc",
         )
     )
-    rows = dealt.join(members, "doc").select("bucket", "side", "doc", "size", "component", "sketch")
+    rows = dealt.join(members, "doc").select("bucket", "band", "side", "doc", "size", "component", "signature")
     ship_package(members.sparkSession)
     return (
         rows.repartition("bucket")
@@ -234,21 +235,21 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     summaries = stored(
-        map_texts(texts, F.col("text"), ["doc"], "size long, digest binary, bands array<long>, sketch binary", lambda: _summaries),
+        map_texts(texts, F.col("text"), ["doc"], "size long, digest binary, bands array<long>, signature binary", lambda: _summaries),
         "near-duplicate-summaries",
     )
     classes = summaries.where(F.col("size") > 0).groupBy("size", "digest").agg(F.min("doc").alias("first"))
     classes = stored(classes, "near-duplicate-classes")
     members = summaries.join(classes.select(F.col("first").alias("doc")), "doc", "left_semi")
 
-    keys = members.select(F.explode("bands").alias("bucket"), "doc")
-    shared = keys.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > 1)
+    keys = members.select(F.posexplode("bands").alias("band", "bucket"), "doc")
+    shared = keys.groupBy("band", "bucket").agg(F.count("*").alias("n")).where(F.col("n") > 1)
     blocks = F.ceil(F.col("n") / BLOCK).alias("blocks")
-    buckets = stored(keys.join(shared.select("bucket", blocks), "bucket").select("bucket", "blocks", "doc"), "near-duplicate-buckets")
+    buckets = stored(keys.join(shared.select("band", "bucket", blocks), ["band", "bucket"]), "near-duplicate-buckets")
     near = buckets.select("doc").distinct()
-    sketches = stored(members.select("doc", "size", "sketch").join(near, "doc"), "near-duplicate-members")
+    signatures = stored(members.select("doc", "size", "signature").join(near, "doc"), "near-duplicate-members")
 
-    pairs = stored(_proposals(sketches.withColumn("component", F.col("doc")), buckets, every=False), "near-duplicate-pairs")
+    pairs = stored(_proposals(signatures.withColumn("component", F.col("doc")), buckets, every=False), "near-duplicate-pairs")
     # Members of buckets with several blocks may meet their only partner in another block later.
     split = buckets.where(F.col("blocks") > 1).select("doc")
     needed = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).union(split).distinct()
@@ -256,7 +257,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     links = stored(_confirm(pairs, sets), "near-duplicate-links")
     joined = connected_components(links)
 
-    known = sketches.join(joined.withColumnRenamed("node", "doc"), "doc", "left").withColumn(
+    known = signatures.join(joined.withColumnRenamed("node", "doc"), "doc", "left").withColumn(
         "component", F.coalesce("component", "doc")
     )
     left_over = _proposals(known, buckets, every=True).join(pairs, ["a", "b"], "left_anti")
