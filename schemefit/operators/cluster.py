@@ -56,8 +56,12 @@ def _assign_udf(centers_bc, keep_tol: float = 1e-12):
 
 
 def kmeans_fixed_point(points: DataFrame, key: str, k: int, vector: str = "embedding", seed: int = 7,
-                       ml_iterations: int = 10, max_rounds: int = 100) -> DataFrame:
-    """Cluster one vector per ``key`` into ``k`` clusters: (key, cluster, distance)."""
+                       ml_iterations: int = 10) -> DataFrame:
+    """Cluster one vector per ``key`` into ``k`` clusters: (key, cluster, distance).
+
+    Rounds go on until no vector changes its cluster.  The total distance falls with every round;
+    should it stop falling before that, the job fails instead of returning an unfinished result.
+    """
     spark = points.sparkSession
     ship_package(spark)
     sc = spark.sparkContext
@@ -69,7 +73,8 @@ def kmeans_fixed_point(points: DataFrame, key: str, k: int, vector: str = "embed
         centers = np.vstack([centers, extra])
     current = pts.withColumn("_prev", F.lit(None).cast("int"))
     assigned = None
-    for _ in range(max_rounds):
+    lowest, stalled = float("inf"), 0
+    while True:
         bc = sc.broadcast(centers)
         nxt = cut_lineage(
             current.withColumn("_a", _assign_udf(bc)(F.col("_x"), F.col("_prev")))
@@ -91,6 +96,11 @@ def kmeans_fixed_point(points: DataFrame, key: str, k: int, vector: str = "embed
         assigned = nxt
         if changed == 0:
             break
+        total = nxt.agg(F.sum("distance")).first()[0] or 0.0
+        stalled = 0 if total < lowest else stalled + 1
+        lowest = min(lowest, total)
+        if stalled > 3:
+            raise RuntimeError(f"clusters still change at a total distance of {total}, which no longer falls")
         centers = new_centers
         current = nxt.select(key, "_x", "_mlv", F.col("cluster").alias("_prev"))
     return assigned.select(key, "cluster", "distance")

@@ -104,9 +104,11 @@ class HashingEmbedder:
         self.name, self.dim, self.max_tokens, self.normalized = name, dim, max_tokens, True
 
     @classmethod
-    def from_spec(cls, spec: EmbedderSpec, default_max_tokens: int | None = 256) -> "HashingEmbedder":
-        mt = spec.max_tokens if spec.max_tokens is not None else default_max_tokens
-        return cls(spec.dim, mt, spec.name)
+    def from_spec(cls, spec: EmbedderSpec) -> "HashingEmbedder":
+        """Sized from the registry, where no input limit means all tokens; only ``lexhash-384``
+        itself is defined to read 256."""
+        own = cls()
+        return own if spec.name == own.name else cls(spec.dim, spec.max_tokens, spec.name)
 
     def buckets(self, text: Column) -> Column:
         toks = word_tokens(text)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from schemefit.functions import report as rp
 from schemefit.operators import knn
 from schemefit.operators.embed import HashingEmbedder, embedder_for, embedder_spec
-from schemefit.operators.generate import MAX_NEW_TOKENS, DigestGenerator, generate
+from schemefit.operators.generate import MAX_NEW_TOKENS, SharedTerms, generate
 from schemefit.operators.requests import distinct_requests
 from schemefit.plans.catalog import curated
 from schemefit.plans.sqlparts import CURATED_CTE, strip_ws, tokens
@@ -224,7 +224,7 @@ def oversize_prompts(spark: SparkSession, base: str, context: int = CONTEXT_TOKE
 def generate_analysis(spark: SparkSession, base: str, generator=None) -> DataFrame:
     """Run the generator once per rendered prompt (at most 200 new tokens, stop at the
     end-of-turn marker) and clean each answer; failures are recorded per row."""
-    gen = generator if generator is not None else DigestGenerator()
+    gen = generator if generator is not None else SharedTerms()
     prompts = render_prompt(spark, base).repartition(work_partitions(spark), "request_id")
     answered = cut_lineage(generate(prompts, gen))
     return answered.select("request_id", "rank", "slug", "prompt", "completion",
@@ -252,7 +252,7 @@ def match_profile_table(spark: SparkSession, base: str, prof: DataFrame, k: int
         .select("request_id", "rank", "slug", "scheme_name",
                 rp.render_prompt("scheme_name", "eligibility", "benefits", "profile").alias("prompt"))
     )
-    gen = generator if generator is not None else DigestGenerator()
+    gen = generator if generator is not None else SharedTerms()
     answered = cut_lineage(generate(pairs.repartition(work_partitions(spark), "request_id"), gen))
     sections = answered.select(
         "request_id",

@@ -14,15 +14,20 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at shared storage every executor can reach.  Only when it
-    is unset (a local session, as in tests) a fresh local folder is created and registered, so
-    later calls in the same session reuse it.
+    This setting, or else the folder given to ``setCheckpointDir``, must be shared storage that
+    every executor can reach.  Only a local session may have neither: it gets a fresh local
+    folder, which later calls in the same session reuse.
     """
+    sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None)
+    if not root and sc._jsc.sc().getCheckpointDir().isDefined():
+        return sc._jsc.sc().getCheckpointDir().get().rstrip("/")
     if not root:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="schemefit-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+    sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -189,3 +189,12 @@ def test_curate_catalog_job_replaces_table_and_schema(spark, sf001, tmp_path):
     status = {r["export_id"]: r["status"] for r in plan.validate_exports(spark, sf001).collect()}
     assert {r["export_id"] for r in rejected.collect()} == {k for k, v in status.items() if v == "rejected"}
     assert "curation_ns" in [d.name for d in spark.catalog.listDatabases()]
+
+
+def test_long_quoted_field(spark):
+    from schemefit.sources import exports
+
+    text = 'a ""quoted"" word, and\na line; ' * 4000
+    df = spark.createDataFrame([(1, f'name,details\nx,"{text}"\n')], "export_id long, body string")
+    cells = {(r["line_no"], r["column_no"]): r["raw"] for r in exports.csv_cells(df).collect()}
+    assert cells[1, 2] == text.replace('""', '"') and len(cells) == 4

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from schemefit.functions import report as rp
-from schemefit.operators.generate import DigestGenerator, generate
+from schemefit.operators.generate import SharedTerms, generate
+from tests.generators import DigestGenerator
 from schemefit.plans import match as plan
 from tests.oracle import assert_same_rows
 
@@ -50,6 +51,13 @@ def test_generation_records_per_row_errors(spark):
     assert out[3]["error"] is None
 
 
+def test_shared_terms_answer(spark):
+    df = spark.createDataFrame([("Widowed farmers of 45 years", "Monthly pension", "widowed, 45, likes farmers")], "e string, b string, p string")
+    prompts = df.select(rp.render_prompt(F.lit("A"), "e", "b", "p").alias("prompt"))
+    answer = generate(prompts, SharedTerms()).first()
+    assert answer["completion"] == "Profile terms found in the criteria: widowed, 45, farmers. Benefits: Monthly pension"
+
+
 def test_report_order_and_empty(spark):
     rows = [(1, 2, "### B\n**Analysis:** no\n---\n"), (1, 1, "### A\n**Analysis:** yes\n---\n")]
     df = spark.createDataFrame(rows, "q long, rank long, section string")
@@ -84,7 +92,8 @@ def test_match_one_profile_text(spark, sf001):
     # A made-up profile typed by a user.
     text = "I am a 45 year old widowed farmer earning 50,000 a year and need financial help."
     report = plan.match_profile_text(spark, sf001, text).first()["report"]
-    assert report.startswith("## Matches\n\n### ") and report.count("**Analysis:** stub:") == 2
+    assert report.startswith("## Matches\n\n### ")
+    assert report.count("**Analysis:** Profile terms found in the criteria: ") == 2
     blank = plan.match_profile_text(spark, sf001, "   ").first()["report"]
     assert blank == "## Matches\n\n"
 
@@ -94,7 +103,7 @@ def test_match_profiles_agrees_with_flagship_retrieval(spark, sf001):
 
     from schemefit.functions import report as rp2
 
-    reports = {r["request_id"]: r["report"] for r in plan.match_profiles(spark, sf001, model="lexhash-384").collect()}
+    reports = {r["request_id"]: r["report"] for r in plan.match_profiles(spark, sf001, model="lexhash-384", generator=DigestGenerator()).collect()}
     top = {}
     for r in plan.match_top2(spark, sf001).collect():
         top.setdefault(r["request_id"], []).append((r["rank"], r["slug"], r["scheme_name"]))

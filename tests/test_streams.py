@@ -79,6 +79,17 @@ def test_neighbour_stream_equals_batch(spark, sf001, tmp_path):
     assert got == sorted(map(tuple, vectors.knn_join(spark, sf001).collect()))
 
 
+def test_late_vectors_are_not_lost(spark, sf001, tmp_path):
+    """Files delivered newest first, with a restart between them, give the batch job's rows."""
+    paths = _split_by_arrival(spark, f"{sf001}/request_vectors.parquet", str(tmp_path / "src"), "embedded_at", 3)
+    live, root = str(tmp_path / "live"), str(tmp_path / "job")
+    index = vectors.scheme_index(spark, sf001)
+    for upto in (1, 2, 3):
+        _stage(paths[::-1], upto, live)
+        out = neighbours.neighbour_stream_job(spark, live, index, "textenc-s-384-v2", 384, root)
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, vectors.knn_join(spark, sf001).collect()))
+
+
 def test_registered_streams_run(spark, sf001):
     from schemefit.streaming import match
 
