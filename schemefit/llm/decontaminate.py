@@ -31,14 +31,26 @@ def _ending(before: np.ndarray, last: np.ndarray) -> np.ndarray:
 
 
 class PatternGroup:
-    """Patterns of one length, given as rows of word hashes with the index of their item."""
+    """Patterns of one length, given as rows of word hashes with the index of their item.
+
+    Equal rows are one pattern; ``items_of`` gives the items of several patterns.
+    """
 
     def __init__(self, patterns: np.ndarray, items: np.ndarray):
+        whole = patterns[:, 0]
+        for column in patterns.T[1:]:
+            whole = _ending(whole, column)
+        _, unique, pattern = np.unique(whole, return_index=True, return_inverse=True)
+        patterns = patterns[unique]
         self.length = patterns.shape[1]
         self.block = min(2, self.length)
         endings = self._block(patterns.T, self.length - 1)
         order = np.argsort(endings)
-        self.patterns, self.items, self.endings = patterns[order], items[order], endings[order]
+        self.patterns, self.endings = patterns[order], endings[order]
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        of, self.items = np.unique(np.stack([place[pattern], items]), axis=1)
+        self.first_item = np.searchsorted(of, np.arange(len(order) + 1))
         self.shifts = np.full(1 << _SHIFT_BITS, self.length - self.block + 1, np.uint8)
         for at in range(self.block - 1, self.length):  # ascending, so that the last and least shift stays
             self.shifts[self._slot(self._block(patterns.T, at))] = self.length - 1 - at
@@ -52,7 +64,7 @@ class PatternGroup:
         return (block >> np.uint64(64 - _SHIFT_BITS)).astype(np.int64)
 
     def search(self, words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The last word's position and the item of each occurrence within a text."""
+        """The last word's position and the pattern of each occurrence within a text."""
         begin, end = first[:-1] + self.length - 1, first[1:]
         lanes = np.maximum(0, -(-(end - begin) // LANE_WORDS))
         nth = np.arange(lanes.sum()) - np.repeat(np.cumsum(lanes) - lanes, lanes)
@@ -74,7 +86,10 @@ class PatternGroup:
         for k in range(self.length):
             same = words[at - k] == self.patterns[pattern, self.length - 1 - k]
             at, pattern = at[same], pattern[same]
-        return at, self.items[pattern]
+        return at, pattern
+
+    def items_of(self, pattern: int) -> list[int]:
+        return self.items[self.first_item[pattern] : self.first_item[pattern + 1]].tolist()
 
 
 def pattern_groups(texts: list[str | None]) -> list[PatternGroup]:
@@ -105,12 +120,12 @@ def _search_texts(groups: list[PatternGroup], ids: list[str | None]):
             steps = np.zeros(len(hashes) + 1, np.int64)
             found: dict[int, set[str]] = {}
             for group in groups:
-                at, item = group.search(hashes, first)
+                at, pattern = group.search(hashes, first)
                 np.add.at(steps, at - group.length + 1, 1)
                 np.add.at(steps, at + 1, -1)
                 doc = np.searchsorted(first, at, side="right") - 1
-                for d, i in np.unique(np.stack([doc, item]), axis=1).T.tolist():
-                    found.setdefault(d, set()).add(ids[i])
+                for d, p in np.unique(np.stack([doc, pattern]), axis=1).T.tolist():
+                    found.setdefault(d, set()).update(ids[i] for i in group.items_of(p))
             hit = np.cumsum(steps)[:-1] > 0
             for d, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
                 counts.append(b - a)

@@ -1,7 +1,7 @@
 """Main text of web pages by block rules.
 
-A page is cut into blocks.  A first pass decides each block by what it is made of: links and
-boilerplate elements speak against it, length with stop words for it.  A second pass gives blocks
+A page is cut into blocks, without those in menus, footers and the like.  A first pass decides
+each block by what it is made of: links speak against it, length with stop words for it.  A second pass gives blocks
 too short to judge the label of the nearest decided blocks around them.
 """
 
@@ -120,7 +120,7 @@ def blocks_of(page: str) -> list[Block]:
 
 def judge(block: Block) -> bool | None:
     """Whether a block is main text, judged by itself; None if it is too short or unusual."""
-    if block.boilerplate or block.linked > MAX_LINK_SHARE * len(block.text):
+    if block.linked > MAX_LINK_SHARE * len(block.text):
         return False
     if len(block.text) < MIN_CHARS:
         return None
@@ -129,11 +129,14 @@ def judge(block: Block) -> bool | None:
 
 
 def main_blocks(blocks: list[Block]) -> list[Block]:
-    """Undecided blocks follow the nearest decided ones, within their article if they are in one.
+    """The blocks of the main text; those within boilerplate elements are out from the start.
+
+    Undecided blocks follow the nearest decided ones, within their article if they are in one.
 
     If those disagree at the same distance, or nothing is decided, an article's blocks are text,
     and others only on pages without an article.
     """
+    blocks = [block for block in blocks if not block.boilerplate]
     labels = [judge(block) for block in blocks]
     has_article = any(block.article for block in blocks)
 
