@@ -39,6 +39,9 @@ MAX_DISTANCE = 25.7
 CORE_SHARE = 0.5
 #: Groups with fewer documents share the estimate of their language, and small languages one.
 MIN_GROUP = 200
+#: Parts into which each group's rows are dealt when they meet its estimate, as one group may hold
+#: a large share of all rows.
+GROUP_PARTS = 64
 #: Concentration steps; each one lowers the determinant or changes nothing.
 STEPS = 4
 
@@ -181,10 +184,17 @@ def outlier_distances(stats: DataFrame, lang_col: str = "lang", source_col: str
         .alias("cell"),
     )
     points = stored(
-        stats.select("_row", cells[0].alias("group"), _features().alias("x")).join(chosen, "group").select("_row", "cell", "x"),
+        stats.select("_row", cells[0].alias("group"), _features().alias("x"))
+        .join(chosen, "group")
+        .select("_row", "cell", F.pmod("_row", F.lit(GROUP_PARTS)).cast("int").alias("part"), "x"),
         "quality-features",
     )
-    return points.join(_concentrate(points), "cell").select("_row", _distance().alias("distance"))
+    return points.join(_per_part(_concentrate(points)), ["cell", "part"]).select("_row", _distance().alias("distance"))
+
+
+def _per_part(groups: DataFrame) -> DataFrame:
+    """One copy of each group's row for every part of the group."""
+    return groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(GROUP_PARTS - 1))))
 
 
 def _concentrate(points: DataFrame) -> DataFrame:
@@ -195,9 +205,9 @@ def _concentrate(points: DataFrame) -> DataFrame:
     spread = [F.lit(1.0 / f**2 if i == j else 0.0) for i, f in enumerate(FEATURE_FLOORS) for j in range(d)]
     estimate = centre.withColumn("inverse", F.array(*spread))
     for _ in range(STEPS):
-        distances = points.join(estimate, "cell").select("cell", "x", _distance().alias("distance"))
+        distances = points.join(_per_part(estimate), ["cell", "part"]).select("cell", "part", "x", _distance().alias("distance"))
         cut = distances.groupBy("cell").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("cut"))
-        core = distances.join(cut, "cell").where(F.col("distance") <= F.col("cut"))
+        core = distances.join(_per_part(cut), ["cell", "part"]).where(F.col("distance") <= F.col("cut"))
         estimate = stored(_estimates(core.groupBy("cell").agg(*_moments())), "quality-estimate")
     return estimate
 
