@@ -31,7 +31,7 @@ SIGNATURE = 384
 #: Signature hashes compared before each decision to go on.
 BATCH = 32
 #: Probability with which a pair at the threshold may be pruned at one decision.
-MISS = 1e-3
+MISS = 1e-4
 #: Buckets are compared in blocks of about this many members.
 BLOCK = 1024
 
@@ -260,7 +260,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     known = signatures.join(joined.withColumnRenamed("node", "doc"), "doc", "left").withColumn(
         "component", F.coalesce("component", "doc")
     )
-    left_over = _proposals(known, buckets, every=True).join(pairs, ["a", "b"], "left_anti")
+    # Buckets whose members are all in one group by now have nothing left to say.
+    spans = buckets.join(known.select("doc", "component"), "doc").groupBy("band", "bucket")
+    open_buckets = spans.agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    unsettled = buckets.join(open_buckets.select("band", "bucket"), ["band", "bucket"], "left_semi")
+    left_over = _proposals(known, unsettled, every=True).join(pairs, ["a", "b"], "left_anti")
     more = stored(_confirm(left_over, sets), "near-duplicate-links")
     final = connected_components(links.union(more))
 
