@@ -100,6 +100,8 @@ def unit_bucket_vectors(buckets, dim: int):
 class HashingEmbedder:
     """Lexical feature-hashing embedder; runs on built-in functions plus one Arrow batch step."""
 
+    encoder = "lexical hashing"
+
     def __init__(self, dim: int = 384, max_tokens: int | None = 256, name: str = "lexhash-384"):
         self.name, self.dim, self.max_tokens, self.normalized = name, dim, max_tokens, True
 
@@ -147,6 +149,8 @@ class BatchModelEmbedder:
     of shape (n, dim).  Texts without a letter or digit are not sent to the model and get NULL.
     """
 
+    encoder = "pretrained model"
+
     def __init__(self, spec: EmbedderSpec, factory: Callable[[], Callable[[list[str]], np.ndarray]],
                  batch_size: int = 256):
         self.spec, self.factory, self.batch_size = spec, factory, batch_size

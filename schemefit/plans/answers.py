@@ -90,7 +90,7 @@ FROM c LEFT JOIN curated USING (slug)
 
 def never_recommended_schemes(spark: SparkSession, base: str) -> DataFrame:
     """Catalog schemes that no logged answer ever covered (errors included)."""
-    asked = read_table(spark, base, "completions").select("slug")
+    asked = read_table(spark, base, "completions").select("slug").distinct()
     return curated(spark, base).select("slug", "scheme_name").join(asked, "slug", "left_anti")
 
 

@@ -20,9 +20,10 @@ from schemefit.operators.embed import HashingEmbedder, embedder_for, embedder_sp
 from schemefit.operators.generate import MAX_NEW_TOKENS, SharedTerms, generate
 from schemefit.operators.requests import distinct_requests
 from schemefit.plans.catalog import curated
+from schemefit.plans.index import build_index_job, open_index
 from schemefit.plans.sqlparts import CURATED_CTE, strip_ws, tokens
 from schemefit.plans.vectors import DEFAULT_MODEL, Q_SQL, V_SQL, _dist_sql, request_index, scheme_index
-from schemefit.session import cut_lineage, work_partitions
+from schemefit.session import cut_lineage, scratch_dir, work_partitions
 from schemefit.sources.tables import read_table
 
 HASH_DIM = 384
@@ -231,29 +232,25 @@ def generate_analysis(spark: SparkSession, base: str, generator=None) -> DataFra
                            rp.clean_completion("completion").alias("analysis"), "error")
 
 
-def match_profile_table(spark: SparkSession, base: str, prof: DataFrame, k: int = 2, model: str = DEFAULT_MODEL,
-                        generator=None, embed_factory=None, title: str = rp.DEFAULT_TITLE) -> DataFrame:
-    """Reports for a table of profiles (request_id, profile) against the curated catalog.
+def answer_profiles(prof: DataFrame, vectors: DataFrame, catalog: DataFrame, embedder, generator=None, k: int = 2,
+                    title: str = rp.DEFAULT_TITLE) -> DataFrame:
+    """One report per profile (request_id, profile), from a stored index and its payload.
 
-    The catalog is embedded with the registered model (or its hashing stand-in when no model
-    factory is given), profiles with the same embedder; a profile without matches (blank, or
-    no letter or digit) gets the title alone.
+    Only profiles are embedded.  A profile without matches (blank, or no letter or digit) gets
+    the title alone.
     """
-    spec = embedder_spec(read_table(spark, base, "embedders"), model)
-    emb = embedder_for(spec, embed_factory)
-    cat = cut_lineage(curated(spark, base).select("slug", "scheme_name", "eligibility", "benefits", "search_context"))
-    items = emb.embed(cat.select("slug", "search_context"), "search_context").where(F.col("embedding").isNotNull())
-    queries = emb.embed(prof, "profile").where(F.col("embedding").isNotNull())
-    hits = knn.knn_join(queries.select("request_id", "embedding"), items.select("slug", "embedding"), k,
-                        "request_id", "slug", dim=spec.dim)
+    queries = embedder.embed(prof, "profile").where(F.col("embedding").isNotNull())
+    items = vectors.where(F.col("embedding").isNotNull()).select("slug", "embedding")
+    hits = knn.knn_join(queries.select("request_id", "embedding"), items, k, "request_id", "slug", dim=embedder.dim,
+                        items_stored=True)
     pairs = (
-        hits.join(cat.select("slug", "scheme_name", "eligibility", "benefits"), "slug")
+        hits.join(catalog.select("slug", "scheme_name", "eligibility", "benefits"), "slug")
         .join(prof, "request_id")
         .select("request_id", "rank", "slug", "scheme_name",
                 rp.render_prompt("scheme_name", "eligibility", "benefits", "profile").alias("prompt"))
     )
     gen = generator if generator is not None else SharedTerms()
-    answered = cut_lineage(generate(pairs.repartition(work_partitions(spark), "request_id"), gen))
+    answered = cut_lineage(generate(pairs.repartition(work_partitions(prof.sparkSession), "request_id"), gen))
     sections = answered.select(
         "request_id",
         F.struct("rank", rp.render_section("scheme_name", F.coalesce(rp.clean_completion("completion"), F.lit("")))
@@ -268,16 +265,29 @@ def match_profile_table(spark: SparkSession, base: str, prof: DataFrame, k: int
     )
 
 
-def match_profiles(spark: SparkSession, base: str, k: int = 2, model: str = DEFAULT_MODEL,
-                   generator=None, embed_factory=None, title: str = rp.DEFAULT_TITLE) -> DataFrame:
+def index_for_matching(spark: SparkSession, base: str, model: str = DEFAULT_MODEL, embed_factory=None,
+                       index_root: str | None = None) -> tuple[DataFrame, DataFrame, object]:
+    """(vectors, payload, embedder) of the index under ``index_root``, built first if none is named."""
+    emb = embedder_for(embedder_spec(read_table(spark, base, "embedders"), model), embed_factory)
+    if index_root is None:
+        index_root = scratch_dir(spark, "index")
+        build_index_job(spark, base, index_root, model, embed_factory)
+    return *open_index(spark, index_root, emb), emb
+
+
+def match_profiles(spark: SparkSession, base: str, k: int = 2, model: str = DEFAULT_MODEL, generator=None,
+                   embed_factory=None, title: str = rp.DEFAULT_TITLE, index_root: str | None = None) -> DataFrame:
     """End to end for every submitted profile: embed, retrieve k schemes, generate and report."""
-    return match_profile_table(spark, base, profiles(spark, base), k, model, generator, embed_factory, title)
+    index = index_for_matching(spark, base, model, embed_factory, index_root)
+    return answer_profiles(profiles(spark, base), *index, generator, k, title)
 
 
-def match_profile_text(spark: SparkSession, base: str, text: str, **options) -> DataFrame:
+def match_profile_text(spark: SparkSession, base: str, text: str, k: int = 2, model: str = DEFAULT_MODEL, generator=None,
+                       embed_factory=None, title: str = rp.DEFAULT_TITLE, index_root: str | None = None) -> DataFrame:
     """The report for one profile typed by a user, computed by the same distributed matcher."""
     prof = spark.createDataFrame([(0, text)], "request_id long, profile string")
-    return match_profile_table(spark, base, prof, **options).select("report")
+    index = index_for_matching(spark, base, model, embed_factory, index_root)
+    return answer_profiles(prof, *index, generator, k, title).select("report")
 
 
 def retrieval_distance_by_rank(spark: SparkSession, base: str, k: int = 2, model: str = DEFAULT_MODEL) -> DataFrame:

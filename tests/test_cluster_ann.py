@@ -23,6 +23,16 @@ def test_kmeans_is_fixed_point(spark, request, which):
         assert abs(r["distance"] - d[r["cluster"]]) <= 1e-9
 
 
+def test_split_lists_give_the_same_neighbours(spark, sf001):
+    from schemefit.operators.ann import ivf_knn_join
+
+    queries, items = plan.request_index(spark, sf001), plan.scheme_index(spark, sf001)
+    exact = {tuple(r) for r in plan.knn_join(spark, sf001, k=3).select("request_id", "rank", "slug", "distance").collect()}
+    # All lists are probed, and both sides of each are cut into small chunks.
+    split = ivf_knn_join(queries, items, 3, "request_id", "slug", n_lists=2, n_probe=2, max_chunk=5)
+    assert {tuple(r) for r in split.collect()} == exact
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_approx_knn_recall(spark, request, which):
     base = request.getfixturevalue(which)

@@ -28,7 +28,7 @@ def test_embed_profiles_refuses_other_model(spark, sf001):
 def test_build_index_writes_and_checks(spark, sf001, tmp_path):
     stored, report = plan.build_index_job(spark, sf001, str(tmp_path / "idx"))
     assert report["vectors"] == report["catalog_rows"] == stored.count()
-    assert plan.vector_tag(stored) == {"embedder": "textenc-s-384-v2", "dim": 384}
+    assert plan.vector_tag(stored) == {"embedder": "textenc-s-384-v2", "dim": 384, "encoder": "lexical hashing"}
     assert {r["dim"] for r in stored.collect()} == {384}
 
 
@@ -56,6 +56,23 @@ def test_refresh_index_reuses_fresh_vectors(spark, sf001):
     assert stored.count() > 0
 
 
+def test_refresh_job_reuses_its_own_table(spark, sf001, tmp_path):
+    import datetime as dt
+
+    root, later = str(tmp_path / "vectors"), dt.datetime(2026, 8, 1)
+    first = plan.refresh_index_job(spark, sf001, root, run_time=later)
+    assert first.where("reused").count() == 0
+    again = plan.refresh_index_job(spark, sf001, root, run_time=later + dt.timedelta(days=1))
+    undated = match.curated(spark, sf001).where("version_at IS NULL").select("slug")
+    assert again.where("NOT reused AND embedding IS NOT NULL").join(undated, "slug", "left_anti").count() == 0
+
+    # A made-up encoder under the same name: nothing of the lexical vectors may stay.
+    def factory():
+        return lambda texts: np.ones((len(texts), 384))
+
+    assert plan.refresh_index_job(spark, sf001, root, factory=factory).where("reused").count() == 0
+
+
 def test_model_embedder_runs_per_batch(spark):
     # A made-up encoder: character counts of three letters.
     def factory():

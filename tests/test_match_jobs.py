@@ -98,6 +98,22 @@ def test_match_one_profile_text(spark, sf001):
     assert blank == "## Matches\n\n"
 
 
+def test_matching_reads_the_stored_index(spark, sf001, tmp_path):
+    import os
+
+    from schemefit.plans import index
+
+    root, base = str(tmp_path / "index"), tmp_path / "tables"
+    index.build_index_job(spark, sf001, root)
+    base.mkdir()
+    for name in ("embedders", "profile_requests"):  # no catalog to embed
+        os.symlink(f"{sf001}/{name}.parquet", base / f"{name}.parquet")
+    expected = {tuple(r) for r in plan.match_profiles(spark, sf001).collect()}
+    assert {tuple(r) for r in plan.match_profiles(spark, str(base), index_root=root).collect()} == expected
+    with pytest.raises(ValueError):
+        plan.match_profile_text(spark, str(base), "farmer", embed_factory=lambda: None, index_root=root)
+
+
 def test_match_profiles_agrees_with_flagship_retrieval(spark, sf001):
     import hashlib
 
