@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schemefit.functions import report as rp
+from schemefit.functions.missing import null_if_missing
 from schemefit.functions.text import split_list
 from schemefit.functions.timebuckets import utc_floor, utc_month
+from schemefit.operators.catalog import with_previous
 from schemefit.operators.ranking import global_row_number
 from schemefit.plans.catalog import curated, scheme_raw
-from schemefit.plans.sqlparts import CURATED_CTE, strip_ws, trim_ws, utc_trunc
+from schemefit.plans.sqlparts import CURATED_CTE, null_token, strip_ws, trim_ws, utc_trunc
 from schemefit.sources.tables import read_table
 
 
@@ -297,3 +299,50 @@ SELECT r.request_id,
        count(section)::BIGINT AS n_sections
 FROM r LEFT JOIN s USING (request_id) GROUP BY r.request_id
 """
+
+
+def answers_to_revisit(spark: SparkSession, base: str) -> DataFrame:
+    """Successful answers whose scheme has since changed its eligibility or benefits.
+
+    A version is in force until the scheme's next scrape.  Only the spans of versions that differ
+    from the current one meet the answers, as narrow rows with digests instead of page text.
+    """
+    fields = ("eligibility", "benefits")
+    versions = (
+        scheme_raw(spark, base).where(F.col("scraped_at").isNotNull())
+        .groupBy("slug", "scraped_at").agg(F.max(F.struct(*fields)).alias("_v"))
+        .select("slug", "scraped_at", *[F.md5(F.coalesce(null_if_missing(F.col(f"_v.{f}")), F.lit(""))).alias(f) for f in fields])
+    )
+    current = versions.groupBy("slug").agg(F.max(F.struct("scraped_at", *fields)).alias("_now"))
+    changed = F.concat_ws(",", *[F.when(F.col(f"_prev.{f}") != F.col(f"_now.{f}"), f) for f in fields])
+    outdated = (
+        with_previous(versions, "slug", ["scraped_at"], list(fields), "scraped_at")
+        .where(F.col("_prev").isNotNull())
+        .join(current, "slug")
+        .select("slug", F.col("_prev.scraped_at").alias("answered_version_at"), F.col("scraped_at").alias("_until"),
+                F.col("_now.scraped_at").alias("current_version_at"), changed.alias("changed"))
+        .where(F.col("changed") != "")
+    )
+    in_force = (F.col("created_at") >= F.col("answered_version_at")) & (F.col("created_at") < F.col("_until"))
+    return (
+        successful(spark, base, "request_id", "slug", "created_at")
+        .join(outdated, "slug").where(in_force)
+        .join(_request_accounts(spark, base), "request_id", "left")
+        .select("completion_id", "request_id", "account_id", "slug", "answered_version_at", "current_version_at", "changed")
+    )
+
+
+ANSWERS_TO_REVISIT_SQL = f"""
+WITH v AS (SELECT slug, scraped_at, coalesce({null_token('eligibility')}, '') AS e, coalesce({null_token('benefits')}, '') AS b
+           FROM (SELECT *, row_number() OVER (PARTITION BY slug, scraped_at
+                                              ORDER BY eligibility DESC NULLS LAST, benefits DESC NULLS LAST) AS _rn
+                 FROM scheme_raw WHERE scraped_at IS NOT NULL) WHERE _rn = 1),
+now AS (SELECT slug, max(scraped_at) AS at, arg_max(e, scraped_at) AS e, arg_max(b, scraped_at) AS b FROM v GROUP BY slug),
+c AS (SELECT DISTINCT completion_id, request_id, slug, created_at FROM completions WHERE error IS NULL),
+a AS (SELECT c.*, max(v.scraped_at) AS at FROM c JOIN v ON c.slug = v.slug AND v.scraped_at <= c.created_at GROUP BY ALL),
+r AS (SELECT DISTINCT request_id, account_id FROM profile_requests)
+SELECT completion_id, a.request_id, account_id, a.slug, a.at AS answered_version_at, now.at AS current_version_at,
+       concat_ws(',', CASE WHEN v.e <> now.e THEN 'eligibility' END, CASE WHEN v.b <> now.b THEN 'benefits' END) AS changed
+FROM a JOIN v ON a.slug = v.slug AND a.at = v.scraped_at JOIN now ON a.slug = now.slug
+LEFT JOIN r ON a.request_id = r.request_id WHERE v.e <> now.e OR v.b <> now.b
+"""

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schemefit.functions import report as rp
+from schemefit.functions.text import split_list, tidy_code
 from schemefit.operators import knn
 from schemefit.operators.embed import HashingEmbedder, embedder_for, embedder_spec
 from schemefit.operators.generate import MAX_NEW_TOKENS, SharedTerms, generate
 from schemefit.operators.requests import distinct_requests
 from schemefit.plans.catalog import curated
 from schemefit.plans.index import build_index_job, open_index
-from schemefit.plans.sqlparts import CURATED_CTE, strip_ws, tokens
+from schemefit.plans.sqlparts import CURATED_CTE, strip_ws, tokens, trim_ws
 from schemefit.plans.vectors import DEFAULT_MODEL, Q_SQL, V_SQL, _dist_sql, request_index, scheme_index
 from schemefit.session import cut_lineage, scratch_dir, work_partitions
 from schemefit.sources.tables import read_table
@@ -301,3 +302,67 @@ def retrieval_distance_by_rank(spark: SparkSession, base: str, k: int = 2, model
         q.alias("_q"),
     ).select("rank", "n_requests", "mean_distance", F.col("_q")[0].alias("p50_distance"),
              F.col("_q")[1].alias("p90_distance"))
+
+
+def _phrase(text) -> F.Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
+def _word_runs(words: F.Column, n: int) -> F.Column:
+    """All runs of ``n`` neighbouring words, each joined by spaces."""
+    starts = F.when(F.size(words) >= n, F.sequence(F.lit(1), F.size(words) - (n - 1)))
+    runs = F.transform(starts, lambda i: F.array_join(F.slice(words, i, n), " "))
+    return F.coalesce(runs, F.array().cast("array<string>"))
+
+
+def match_quality_by_category(spark: SparkSession, base: str) -> DataFrame:
+    """Per category that profiles name: how often the top match has that category, or any named one.
+
+    A profile names a category by the words of one of its terms, next to each other and in order.
+    Word sequences as long as some term are looked up, so profiles are never paired with all terms.
+    """
+    terms = read_table(spark, base, "category_terms").select(
+        _phrase(F.col("term")).alias("_w"), tidy_code("category").alias("category"))
+    terms = terms.where((F.size("_w") > 0) & (F.col("category") != "")).select(
+        F.size("_w").alias("_n"), F.array_join("_w", " ").alias("_phrase"), "category").distinct()
+    lengths = [r["_n"] for r in terms.select("_n").distinct().collect()]
+    words = profiles(spark, base).select("request_id", _phrase(F.col("profile")).alias("_w"))
+    runs = [_word_runs(F.col("_w"), n) for n in lengths]
+    phrases = F.array_distinct(F.concat(F.array().cast("array<string>"), *runs))
+    named = (
+        words.select("request_id", F.explode(phrases).alias("_phrase"))
+        .join(terms.select("_phrase", "category"), "_phrase")
+        .groupBy("request_id").agg(F.collect_set("category").alias("_named"))
+    )
+    categories = curated(spark, base).select("slug", split_list("schemecategory", lower=True).alias("_has"))
+    top = match_top2(spark, base).where("rank = 1").select("request_id", "slug").join(categories, "slug")
+    return (
+        named.join(top.drop("slug"), "request_id", "left")
+        .select(F.explode("_named").alias("category"), "_has", F.arrays_overlap("_named", "_has").alias("_agree"))
+        .groupBy("category")
+        .agg(F.count(F.lit(1)).alias("n_requests"), F.count_if(F.array_contains("_has", F.col("category"))).alias("n_same"),
+             F.count_if("_agree").alias("n_agree"))
+        .withColumn("share", F.col("n_agree").cast("double") / F.col("n_requests"))
+    )
+
+
+def _phrase_sql(x: str) -> str:
+    return f"' ' || array_to_string(regexp_extract_all(lower({x}), '[\\p{{L}}\\p{{M}}\\p{{N}}]+'), ' ') || ' '"
+
+
+MATCH_QUALITY_BY_CATEGORY_SQL = f"""
+WITH top AS (SELECT request_id, slug FROM ({MATCH_TOP2_SQL}) WHERE rank = 1),
+has AS (WITH {CURATED_CTE}
+        SELECT DISTINCT slug, lower({trim_ws('p')}) AS category FROM (SELECT slug, unnest(string_split(schemecategory, ',')) AS p FROM curated)),
+t AS (SELECT DISTINCT {_phrase_sql('term')} AS phrase, lower({trim_ws('category')}) AS category FROM category_terms),
+p AS (SELECT request_id, {_phrase_sql('profile')} AS words FROM profile_requests
+      QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at, profile NULLS FIRST) = 1),
+named AS (SELECT DISTINCT request_id, category FROM p JOIN t ON contains(words, phrase) WHERE trim(phrase) <> '' AND category <> ''),
+hit AS (SELECT request_id, category FROM top JOIN has USING (slug)),
+agree AS (SELECT DISTINCT request_id FROM named JOIN hit USING (request_id, category))
+SELECT category, count(*)::BIGINT AS n_requests,
+       count(*) FILTER (WHERE (request_id, category) IN (SELECT (request_id, category) FROM hit))::BIGINT AS n_same,
+       count(*) FILTER (WHERE request_id IN (FROM agree))::BIGINT AS n_agree,
+       count(*) FILTER (WHERE request_id IN (FROM agree)) / count(*)::DOUBLE AS share
+FROM named GROUP BY category
+"""

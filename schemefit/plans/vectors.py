@@ -13,6 +13,7 @@ from schemefit.functions.vectors import squared_l2
 from schemefit.operators import knn
 from schemefit.operators.embed import embedder_spec
 from schemefit.operators.vectors import problem_column, valid_for_model, with_registry
+from schemefit.session import cut_lineage
 from schemefit.sources.tables import read_table
 
 DEFAULT_MODEL = "textenc-s-384-v2"
@@ -292,6 +293,54 @@ SELECT slug, rank::BIGINT AS rank, neighbor_slug, distance FROM r WHERE rank <=
 """
 
 
+def embedder_upgrade_impact(spark: SparkSession, base: str, old: str = "textenc-s-384-v1", new: str = DEFAULT_MODEL,
+                            k: int = 10) -> DataFrame:
+    """How each scheme's k nearest schemes differ between two embedders.
+
+    Only schemes with a valid vector under both take part; each embedder ranks within its own space.
+    """
+    by_model = {model: scheme_index(spark, base, model) for model in (old, new)}
+    shared = cut_lineage(by_model[old].select("slug").join(by_model[new].select("slug"), "slug"))
+
+    def nearest(model: str, name: str) -> DataFrame:
+        index = by_model[model].join(shared, "slug")
+        hits = knn.knn_join(index, index.withColumnRenamed("slug", "near"), k, "slug", "near", exclude_self=True)
+        return hits.groupBy("slug").agg(F.array_sort(F.collect_list("near")).alias(name))
+
+    none = F.array().cast("array<string>")
+    lists = shared.join(nearest(old, "_old"), "slug", "left").join(nearest(new, "_new"), "slug", "left").select(
+        "slug", F.coalesce("_old", none).alias("_old"), F.coalesce("_new", none).alias("_new"))
+    kept = F.size(F.array_intersect("_old", "_new")).cast("long")
+    return lists.select(
+        "slug", kept.alias("n_kept"),
+        F.when(F.size("_old") > 0, kept.cast("double") / F.size("_old")).alias("share"),
+        F.array_except("_old", "_new").alias("lost"), F.array_except("_new", "_old").alias("gained"))
+
+
+def _nearest_sql(model: str, k: int) -> str:
+    dim = f"(SELECT max(dim) FROM embedders WHERE model = '{model}')"
+    valid = f"""SELECT slug, arg_max(embedding, built_at) AS embedding FROM scheme_vectors
+                WHERE model = '{model}' AND {_valid_sql('embedding', dim)} GROUP BY slug"""
+    return f"""(SELECT slug, list(near ORDER BY near) AS near FROM (
+    SELECT a.slug, b.slug AS near, row_number() OVER (PARTITION BY a.slug ORDER BY {_dist_sql('a.embedding', 'b.embedding')}, b.slug) AS rank
+    FROM ({valid}) a, ({valid}) b WHERE a.slug <> b.slug AND a.slug IN (FROM both_models) AND b.slug IN (FROM both_models))
+  WHERE rank <= {k} GROUP BY slug)"""
+
+
+EMBEDDER_UPGRADE_IMPACT_SQL = f"""
+WITH both_models AS (
+  SELECT slug FROM scheme_vectors s JOIN embedders e ON s.model = e.model
+  WHERE s.model IN ('textenc-s-384-v1', '{DEFAULT_MODEL}') AND {_valid_sql('embedding', 'e.dim')}
+  GROUP BY slug HAVING count(DISTINCT s.model) = 2),
+n AS (SELECT o.slug, o.near AS before, n.near AS after
+      FROM {_nearest_sql('textenc-s-384-v1', 10)} o JOIN {_nearest_sql(DEFAULT_MODEL, 10)} n USING (slug))
+SELECT slug, len(list_intersect(before, after))::BIGINT AS n_kept, len(list_intersect(before, after)) / len(before)::DOUBLE AS share,
+       list_filter(before, lambda x: NOT list_contains(after, x)) AS lost,
+       list_filter(after, lambda x: NOT list_contains(before, x)) AS gained
+FROM n
+"""
+
+
 def cluster_scheme_vectors(spark: SparkSession, base: str, k: int = 64, model: str = DEFAULT_MODEL) -> DataFrame:
     """Scheme vectors partitioned into k clusters of nearby programmes (a k-means fixed point)."""
     from schemefit.operators.cluster import kmeans_fixed_point
