@@ -157,3 +157,15 @@ def with_previous(rows: DataFrame, key: str, order: list[str], fields: list[str]
     carry = last.select(key, "_bucket", F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket")).alias("_carry"))
     return b.join(carry, [key, "_bucket"], "left").withColumn(
         "_prev", F.coalesce("_lag", "_carry")).drop("_bucket", "_row", "_lag", "_carry")
+
+
+def merge_records(records: DataFrame, fields: list[str], seen_at: str = "seen_at") -> DataFrame:
+    """One row per slug with the latest real value of each field, and ``last_seen_at``.
+
+    NULL and missing-value tokens are no values; a value without a date is older than any dated
+    one, and ties go to the largest value.  Records without a real slug are left out.
+    """
+    real = null_missing_tokens(records, ["slug", *fields]).where(F.col("slug").isNotNull())
+    latest = [F.max(F.when(F.col(f).isNotNull(), F.struct(seen_at, f))).alias(f) for f in fields]
+    return real.groupBy("slug").agg(*latest, F.max(seen_at).alias("last_seen_at")).select(
+        "slug", *[F.col(f"{f}.{f}").alias(f) for f in fields], "last_seen_at")

@@ -198,3 +198,25 @@ def test_long_quoted_field(spark):
     df = spark.createDataFrame([(1, f'name,details\nx,"{text}"\n')], "export_id long, body string")
     cells = {(r["line_no"], r["column_no"]): r["raw"] for r in exports.csv_cells(df).collect()}
     assert cells[1, 2] == text.replace('""', '"') and len(cells) == 4
+
+
+def test_merged_records_take_the_latest_real_value(spark):
+    import datetime as dt
+
+    from schemefit.operators.catalog import merge_records
+
+    # Made-up records of both catalog sources.
+    old, new = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)
+    rows = [("a", "x", "NA", new), ("a", "y", " t ", old), ("a", "z", None, None), ("b", None, "u", None), ("b", "", "v", None),
+            ("NA", "q", "q", new), (None, "q", "q", new), ("a", "w", "N/A", new)]
+    df = spark.createDataFrame(rows, "slug string, name string, tags string, seen_at timestamp")
+    out = {tuple(r) for r in merge_records(df, ["name", "tags"]).collect()}
+    assert out == {("a", "x", " t ", new), ("b", None, "v", None)}
+
+
+def test_merge_covers_both_sources(spark, sf001):
+    merged = plan.merge_catalog_sources(spark, sf001)
+    slugs = [r["slug"] for r in merged.select("slug").collect()]
+    scraped = {r["slug"] for r in spark.read.parquet(f"{sf001}/scheme_raw.parquet").select("slug").collect()}
+    exported = {r["slug"] for r in plan.curate_catalog(spark, sf001).select("slug").collect()} - {None}
+    assert len(slugs) == len(set(slugs)) and set(slugs) == scraped | exported
