@@ -28,6 +28,10 @@ MIN_PERCENT = 75
 #: 24 bands of 4 hashes: a pair at the threshold shares none once in 9,000 times.
 BANDS, BAND_ROWS = 24, 4
 SIGNATURE = 384
+#: The hashes that make bands are kept with 16 bits each, the others with 8: a chance match of those
+#: only lets a pair through to the next check, and signatures are most of what is shuffled.
+BAND_BYTES = 2 * BANDS * BAND_ROWS
+SIGNATURE_BYTES = BAND_BYTES + SIGNATURE - BANDS * BAND_ROWS
 #: Signature hashes compared before each decision to go on.
 BATCH = 32
 #: Probability with which a pair at the threshold may be pruned at one decision.
@@ -68,7 +72,7 @@ def _summaries(texts: pa.Array) -> list[pa.Array]:
         if len(shingles):
             signature = _signature(shingles)
             bands.append(signature[: BANDS * BAND_ROWS].view(np.int64))  # four hashes make one key
-            signatures.append(signature.tobytes())
+            signatures.append(_pack(signature))
         else:
             bands.append([])
             signatures.append(b"")
@@ -96,6 +100,18 @@ def least_matches(threshold: float = MIN_PERCENT / 100, miss: float = MISS) -> l
     return bounds
 
 
+def _pack(signature: np.ndarray) -> bytes:
+    """A signature in ``SIGNATURE_BYTES`` bytes."""
+    return signature[: BANDS * BAND_ROWS].tobytes() + signature[BANDS * BAND_ROWS :].astype(np.uint8).tobytes()
+
+
+def _unpack(packed: list[bytes]) -> np.ndarray:
+    """Packed signatures as rows of 16-bit numbers."""
+    rows = np.frombuffer(b"".join(packed), np.uint8).reshape(-1, SIGNATURE_BYTES)
+    wide = np.ascontiguousarray(rows[:, :BAND_BYTES]).view(np.uint16)
+    return np.concatenate([wide, rows[:, BAND_BYTES:]], axis=1)
+
+
 def _compare(signatures: np.ndarray, sizes: np.ndarray, i: np.ndarray, j: np.ndarray, bounds: list[int]):
     """The pairs that survive all batches, with their number of matching hashes."""
     low, high = np.minimum(sizes[i], sizes[j]), np.maximum(sizes[i], sizes[j])
@@ -135,7 +151,7 @@ def _bucket_pairs(every: bool):
             return doc[:0], doc[:0]
         i, j, m = map(np.concatenate, (found_i, found_j, found_m))
         if every:
-            keys = signatures[:, : BANDS * BAND_ROWS].view(np.int64)
+            keys = np.ascontiguousarray(signatures[:, : BANDS * BAND_ROWS]).view(np.int64)
             new = (keys[i] == keys[j]).argmax(1) == band[i]
             i, j = i[new], j[new]
         else:
@@ -151,7 +167,7 @@ def _bucket_pairs(every: bool):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush(rows: pa.Table) -> pa.RecordBatch:
             columns = [rows.column(i).to_numpy() for i in range(6)]
-            signatures = np.frombuffer(b"".join(rows.column(6).to_pylist()), np.uint16).reshape(-1, SIGNATURE)
+            signatures = _unpack(rows.column(6).to_pylist())
             a, b = pairs_of(*columns, signatures)
             return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
