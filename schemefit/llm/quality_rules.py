@@ -42,6 +42,8 @@ MIN_GROUP = 200
 #: Parts into which each group's rows are dealt when they meet its estimate, as one group may hold
 #: a large share of all rows.
 GROUP_PARTS = 64
+#: Estimates that may be broadcast: each takes about 300 bytes, so 15 MB.
+BROADCAST_GROUPS = 50_000
 #: Concentration steps; each one lowers the determinant or changes nothing.
 STEPS = 4
 
@@ -150,51 +152,47 @@ def _estimates(moments: DataFrame) -> DataFrame:
     return moments.select("cell", "mean", "products").mapInArrow(invert, schema)
 
 
-def _distance() -> Column:
-    """Squared Mahalanobis distance of ``x`` from the estimate (``mean``, ``inverse``)."""
+def _distance(x: str, mean: str, inverse: str) -> Column:
+    """Squared Mahalanobis distance of column ``x`` from the estimate (``mean``, ``inverse``)."""
     d = len(FEATURE_FLOORS)
-    off = [F.get("x", F.lit(i)) - F.get("mean", F.lit(i)) for i in range(d)]
+    off = [F.get(x, F.lit(i)) - F.get(mean, F.lit(i)) for i in range(d)]
     total = F.lit(0.0)
     for i in range(d):
         row = F.lit(0.0)
         for j in range(d):
-            row = row + F.get("inverse", F.lit(i * d + j)) * off[j]
+            row = row + F.get(inverse, F.lit(i * d + j)) * off[j]
         total = total + off[i] * row
     return total
 
 
-def outlier_distances(stats: DataFrame, lang_col: str = "lang", source_col: str = "source") -> DataFrame:
-    """Squared robust distance of each row of ``stats`` from its group's ordinary documents.
+def group_estimates(stats: DataFrame) -> DataFrame:
+    """What ordinary documents of each language and source look like: (``_group``, ``_estimate``).
 
-    ``stats`` holds ``_row`` and the columns of ``STATISTICS``; the result holds ``_row`` and
-    ``distance``.  The estimates start from medians and are concentrated on the nearest half.
+    ``stats`` holds ``_group`` (a struct of ``lang`` and ``source``) and the columns of
+    ``STATISTICS``.  The estimates start from medians and are concentrated on the nearest half.
+    Small groups share the estimate of their language, small languages that of all documents.
     """
-    cells = [
-        F.struct(F.col(lang_col).alias("lang"), F.col(source_col).alias("source")),
-        F.struct(F.col(lang_col).alias("lang"), F.lit(None).cast("string").alias("source")),
-    ]
-    everything = F.struct(F.lit(None).cast("string").alias("lang"), F.lit(None).cast("string").alias("source"))
-    groups = stats.groupBy(lang_col, source_col).count()
-    by_lang = stats.groupBy(F.col(lang_col).alias("_lang")).agg(F.count("*").alias("in_lang"))
-    chosen = groups.join(by_lang, F.col(lang_col).eqNullSafe(F.col("_lang"))).select(
-        cells[0].alias("group"),
-        F.when(F.col("count") >= MIN_GROUP, F.to_json(cells[0]))
-        .when(F.col("in_lang") >= MIN_GROUP, F.to_json(cells[1]))
-        .otherwise(F.to_json(everything))
+    groups = stats.groupBy("_group").count()
+    by_lang = stats.groupBy(F.col("_group.lang").alias("_lang")).agg(F.count("*").alias("in_lang"))
+    nothing = F.lit(None).cast("string")
+    chosen = groups.join(by_lang, F.col("_group.lang").eqNullSafe(F.col("_lang"))).select(
+        "_group",
+        F.when(F.col("count") >= MIN_GROUP, F.to_json("_group"))
+        .when(F.col("in_lang") >= MIN_GROUP, F.to_json(F.struct(F.col("_group.lang").alias("lang"), nothing.alias("source"))))
+        .otherwise(F.to_json(F.struct(nothing.alias("lang"), nothing.alias("source"))))
         .alias("cell"),
     )
-    points = stored(
-        stats.select("_row", cells[0].alias("group"), _features().alias("x"))
-        .join(chosen, "group")
-        .select("_row", "cell", F.pmod("_row", F.lit(GROUP_PARTS)).cast("int").alias("part"), "x"),
-        "quality-features",
+    part = F.pmod(F.monotonically_increasing_id(), F.lit(GROUP_PARTS)).cast("int")
+    points = stats.select("_group", _features().alias("x"), part.alias("part")).join(chosen, "_group")
+    estimates = _concentrate(stored(points.select("cell", "part", "x"), "quality-features"))
+    return stored(
+        chosen.join(estimates, "cell").select("_group", F.struct("mean", "inverse").alias("_estimate")), "quality-groups"
     )
-    return points.join(_per_part(_concentrate(points)), ["cell", "part"]).select("_row", _distance().alias("distance"))
 
 
-def _per_part(groups: DataFrame) -> DataFrame:
+def _per_part(groups: DataFrame, name: str = "part") -> DataFrame:
     """One copy of each group's row for every part of the group."""
-    return groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(GROUP_PARTS - 1))))
+    return groups.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(GROUP_PARTS - 1))))
 
 
 def _concentrate(points: DataFrame) -> DataFrame:
@@ -205,31 +203,42 @@ def _concentrate(points: DataFrame) -> DataFrame:
     spread = [F.lit(1.0 / f**2 if i == j else 0.0) for i, f in enumerate(FEATURE_FLOORS) for j in range(d)]
     estimate = centre.withColumn("inverse", F.array(*spread))
     for _ in range(STEPS):
-        distances = points.join(_per_part(estimate), ["cell", "part"]).select("cell", "part", "x", _distance().alias("distance"))
+        distance = _distance("x", "mean", "inverse").alias("distance")
+        distances = points.join(_per_part(estimate), ["cell", "part"]).select("cell", "part", "x", distance)
         cut = distances.groupBy("cell").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("cut"))
         core = distances.join(_per_part(cut), ["cell", "part"]).where(F.col("distance") <= F.col("cut"))
         estimate = stored(_estimates(core.groupBy("cell").agg(*_moments())), "quality-estimate")
     return estimate
 
 
+def _with_estimates(docs: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Add ``_estimate`` to each document.  Up to ``BROADCAST_GROUPS`` estimates travel to the
+    documents, so no text moves; more of them meet the documents group by group, in parts."""
+    if estimates.count() <= BROADCAST_GROUPS:
+        return docs.join(F.broadcast(estimates), "_group", "left")
+    part = F.pmod(F.monotonically_increasing_id(), F.lit(GROUP_PARTS)).cast("int")
+    return docs.withColumn("_part", part).join(_per_part(estimates, "_part"), ["_group", "_part"], "left").drop("_part")
+
+
 def rate_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
     """Add the columns of ``STATISTICS``, ``base_failed``, ``distance`` and ``kept`` to ``docs``.
 
     ``base_failed`` marks texts of under 10 words or with over 20 % of their words in repeated
     five-word windows.  ``kept`` is false for those and for outliers of their language and source.
-    A NULL text has no words; NULL is a language and a source of its own.
+    A NULL text has no words; NULL is a language and a source of its own.  The texts are read twice,
+    once for the estimates and once for the verdicts, and are neither stored nor shuffled.
     """
-    marked = stored(
-        map_texts(
-            docs.withColumn("_row", F.monotonically_increasing_id()), F.col(text_col), [*docs.columns, "_row"], STATISTICS, lambda: statistics
-        ),
-        "quality-statistics",
-    )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    marked = marked.withColumn("base_failed", failed)
-    distances = outlier_distances(marked.where(~F.col("base_failed")), lang_col, source_col)
+    group = F.struct(F.col(lang_col).cast("string").alias("lang"), F.col(source_col).cast("string").alias("source"))
+
+    def measured(columns: list[str]) -> DataFrame:
+        grouped = docs.withColumn("_group", group)
+        return map_texts(grouped, F.col(text_col), [*columns, "_group"], STATISTICS, lambda: statistics).withColumn("base_failed", failed)
+
+    estimates = group_estimates(stored(measured([]).where(~F.col("base_failed")).drop("base_failed"), "quality-statistics"))
     return (
-        marked.join(distances, "_row", "left")
+        _with_estimates(measured(docs.columns).withColumn("_x", _features()), estimates)
+        .withColumn("distance", F.when(~F.col("base_failed"), _distance("_x", "_estimate.mean", "_estimate.inverse")))
         .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= MAX_DISTANCE))
-        .drop("_row")
+        .drop("_group", "_estimate", "_x")
     )
