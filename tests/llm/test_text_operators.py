@@ -187,6 +187,87 @@ def test_licenses(spark):
     assert got[5] == (["Apache-2.0", "CC-BY-SA-4.0"], ["name:Apache-2.0", "name:CC-BY-SA-4.0"])
 
 
+def test_licenses_in_their_usual_wrapping(spark):
+    mit = """MIT License
+
+Copyright (c) 2020 A. Person
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY."""
+    apache = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0"""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+    endorse = """
+3. Neither the name of Some Company Inc. nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+    advertising = """
+3. All advertising materials mentioning features or use of this software
+   must display the following acknowledgement:
+   This product includes software developed by the organization."""
+    isc = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+    gpl = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU {}General Public License as published by
+the Free Software Foundation, either version {} of the License, or
+(at your option) any later version."""
+    mpl = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+    cases = [
+        (mit, ["MIT"]), (apache, ["Apache-2.0"]), (bsd, ["BSD-2-Clause"]), (bsd + endorse, ["BSD-3-Clause"]),
+        (bsd + advertising + endorse, ["BSD-4-Clause"]), (isc, ["ISC"]), (isc.split(", provided")[0] + ".", ["0BSD"]), (mpl, ["MPL-2.0"]),
+        (gpl.format("", 3), ["GPL-3.0-or-later"]), (gpl.format("Lesser ", 2.1), ["LGPL-2.1-or-later"]),
+        (gpl.format("Affero ", 3), ["AGPL-3.0-or-later"]),
+        ("This file is free software; you can redistribute it and/or modify it\nunder the terms of the GNU General Public License version 2 as\n"
+         "published by the Free Software Foundation.", ["GPL-2.0"]),
+        ("This is free and unencumbered software released into the public\ndomain.", ["Unlicense"]),
+        ("This work is dedicated to the\nPublic Domain.", ["Public-Domain"]),
+        ("This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+        ("This project is licensed under the MIT License - see the LICENSE file.", ["MIT"]),
+        ("Apache License\n   Version 2.0, January 2004", ["Apache-2.0"]),
+        ("GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007", ["GPL-3.0"]),
+        ("This project is not licensed under the MIT License.", []),
+        ("SPDX-License-Identifier: (MIT OR apache-2.0) AND GPL-2.0-only WITH Classpath-exception-2.0", ["Apache-2.0", "GPL-2.0", "MIT"]),
+        ("SPDX-License-Identifier: Zlib\nSome text", ["Zlib"]),
+    ]
+    wrappings = [
+        lambda text: text,
+        lambda text: text.replace("\n", "\r\n"),
+        lambda text: "/*\n" + "\n".join(f" * {line}".rstrip() for line in text.split("\n")) + "\n */\nint x;",
+        lambda text: "\n".join(f"# {line}".rstrip() for line in text.split("\n")) + "\n\nimport os",
+        lambda text: "\n".join(f"// {line}" for line in text.split("\n")),
+    ]
+    rows = [(i, wrap(text)) for i, (text, _) in enumerate(cases) for wrap in wrappings]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    wrong = [(r.text, r.licenses, r.license_sentences) for r in found if r.licenses != cases[r.doc_id][1]]
+    assert wrong == []
+
+
 def test_toxicity_on_held_out_rows():
     rng = np.random.default_rng(4)
     insults = ["clod", "dolt", "oaf"]
