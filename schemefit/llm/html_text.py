@@ -1,8 +1,9 @@
 """Main text of web pages by block rules.
 
 A page is cut into blocks, without those in menus, footers and the like.  A first pass decides
-each block by what it is made of: links speak against it, length with stop words for it.  A second pass gives blocks
-too short to judge the label of the nearest decided blocks around them.
+each block by what it is made of: links speak against it, length with stop words for it, or length alone where the
+language has no list of stop words.  A second pass gives blocks too short to judge the label of the nearest decided
+blocks around them.
 """
 
 from __future__ import annotations
@@ -52,6 +53,9 @@ TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 LETTERS = re.compile(r"[^\W\d_]+")
+NOT_LATIN = re.compile(r"[^\W\d_\u0000-\u024f\u1e00-\u1eff]")
+#: Chinese, Japanese and Korean characters, each of which says as much as about three letters.
+DENSE = re.compile(r"[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\U00020000-\U0003ffff]")
 
 
 @dataclass
@@ -118,26 +122,47 @@ def blocks_of(page: str) -> list[Block]:
     return blocks
 
 
+def is_long(text: str) -> bool:
+    return len(text) >= MIN_CHARS or (not text.isascii() and len(text) + 2 * len(DENSE.findall(text)) >= MIN_CHARS)
+
+
 def judge(block: Block) -> bool | None:
-    """Whether a block is main text, judged by itself; None if it is too short or unusual."""
+    """Whether a block is main text, judged by itself; None if it is too short or lacks stop words."""
     if block.linked > MAX_LINK_SHARE * len(block.text):
         return False
-    if len(block.text) < MIN_CHARS:
+    if not is_long(block.text):
         return None
     words = LETTERS.findall(block.text.lower())
     return True if sum(map(STOP_WORDS.__contains__, words)) >= MIN_STOP_SHARE * len(words) > 0 else None
 
 
+def accept_without_stop_words(blocks: list[Block], labels: list[bool | None]) -> None:
+    """Label long blocks as text whose lack of stop words says nothing against them.
+
+    These are blocks in another script than the stop words, blocks of an article (code, tables,
+    quotations), and all on pages where most of the long text has no stop words.
+    """
+    plain = [i for i, block in enumerate(blocks) if labels[i] is None and is_long(block.text)]
+    known = sum(len(block.text) for block, label in zip(blocks, labels) if label)
+    unlisted = sum(len(blocks[i].text) for i in plain) > known
+    for i in plain:
+        text = blocks[i].text
+        if unlisted or blocks[i].article or 2 * len(NOT_LATIN.findall(text)) > sum(map(len, LETTERS.findall(text))):
+            labels[i] = True
+
+
 def main_blocks(blocks: list[Block]) -> list[Block]:
     """The blocks of the main text; those within boilerplate elements are out from the start.
 
     Undecided blocks follow the nearest decided ones, within their article if they are in one.
 
     If those disagree at the same distance, or nothing is decided, an article's blocks are text,
-    and others only on pages without an article.
+    and others only on pages without an article.  Links alone decide nothing about an article.
     """
     blocks = [block for block in blocks if not block.boilerplate]
     labels = [judge(block) for block in blocks]
+    accept_without_stop_words(blocks, labels)
+    with_text = {block.article for block, label in zip(blocks, labels) if label}
     has_article = any(block.article for block in blocks)
 
     def nearest(order: range, article: int) -> list[tuple[int, bool] | None]:
@@ -154,7 +179,7 @@ def main_blocks(blocks: list[Block]) -> list[Block]:
         for i, block in enumerate(blocks):
             if labels[i] is None and block.article == article:
                 around = sorted((abs(i - at), label) for at, label in filter(None, (before[i], after[i])))
-                if around and (len(around) == 1 or around[0][0] < around[1][0] or around[0][1] == around[1][1]):
+                if around and (not article or article in with_text) and (len(around) == 1 or around[0][0] < around[1][0] or around[0][1] == around[1][1]):
                     final[i] = around[0][1]
                 else:
                     final[i] = bool(article) or not has_article

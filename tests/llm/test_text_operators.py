@@ -175,6 +175,22 @@ def test_main_text():
     assert [html_text.extract(p) for p in (None, "", "<p", "<p>")] == ["", "", "<p", ""]
 
 
+def test_main_text_in_languages_without_stop_words():
+    russian = "Старый город стоит на берегу широкой реки, и каждую зиму его жители рассказывают одну и ту же историю."
+    chinese = "这座古老的城市坐落在一条宽阔的河流岸边，每年冬天居民们都会讲述同一个故事。"
+    polish = "Stare miasto leży nad brzegiem szerokiej rzeki, gdzie każdej zimy mieszkańcy opowiadają tę samą historię."
+    for story in (russian, chinese, polish):
+        text = f"<p>{story}</p>" * 5
+        whole = " ".join([story] * 5)
+        assert html_text.extract(f"<article><h1><a href=x>Title</a></h1>{text}</article>") == whole
+        assert html_text.extract(f"<div><a href=1>One</a> <a href=2>Two</a></div>{text}") == whole
+    english = "The story of the town and of the river is one that all of us have heard in the long winter nights."
+    code = "<pre>" + "total = total + value[index]; " * 4 + "</pre>"
+    page = f"<article><h1><a href=x>Title</a></h1>{code * 3}<p>{english * 9}</p></article>"
+    assert html_text.extract(page).count("total = total") == 12
+    assert html_text.extract("<article><h2><a href=x>Title</a></h2><p>Short.</p><p>Also short.</p></article>") == "Short. Also short."
+
+
 def test_licenses(spark):
     mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction"
     texts = {
