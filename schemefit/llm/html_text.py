@@ -41,11 +41,17 @@ BOILERPLATE = frozenset("nav footer aside form menu dialog button head".split())
 ARTICLE = frozenset(("article", "main"))
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Parts of class and id names that mark boilerplate.
+ATTRIBUTE = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+#: Whole class and id names that mark boilerplate, alone or with words for a place or a kind of box:
+#: "sidebar" and "site-footer", but neither "has-sidebar" nor "related-work".
 MARKED = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|comment-?list|cookies?|consent|disqus|"""
-    r"""footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|notification|popup|promo\w*|related|replies|respond|search|share|"""
-    r"""sharing|sidebar|site-header|page-header|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])""",
+    r"""(?:(?:site|page|main|top|bottom|primary|secondary)[-_])*(?:MARK)(?:[-_]+(?:MARK|area|bar|block|box|buttons?|container|inner|"""
+    r"""links?|list|posts|articles|section|wrapper|wrap|\d+))*""".replace(
+        "MARK",
+        r"""ads?|advert\w*|banner|breadcrumbs?|comments?|commentlist|cookies?|consent|disqus|footer|masthead|menu|modal|nav|navbar|"""
+        r"""navigation|newsletter|notice|notification|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|"""
+        r"""(?:site|page)-header|social|sponsor\w*|subscribe|toolbar|widget""",
+    ),
     re.IGNORECASE,
 )
 TOKEN = re.compile(
@@ -66,10 +72,22 @@ class Block:
     article: int  # number of the enclosing article, 0 outside
 
 
+def is_marked(attributes: str) -> bool:
+    """Whether a class, id or role name says that an element is boilerplate."""
+    return any(MARKED.fullmatch(name) for value in ATTRIBUTE.finditer(attributes) for name in value[value.lastindex].split())
+
+
 def blocks_of(page: str) -> list[Block]:
-    """Cut a page into blocks of text at every element that is not inline."""
+    """Cut a page into blocks of text at every element that is not inline.
+
+    Names mark an element as boilerplate unless it is, or holds, the main element or the first article
+    (one named as a comment or the like does not count as the first).
+    """
     blocks: list[Block] = []
-    open_elements: list[tuple[str, bool, int]] = []  # name, within boilerplate, article
+    open_elements: list[tuple[str, bool, int, tuple[int, ...]]] = []  # name; around it: boilerplate, article, marks
+    marks_of: list[tuple[int, ...]] = []  # for each block, the numbers of the marked elements around it
+    marks: tuple[int, ...] = ()
+    n_marks, void_marks, seen_article = 0, set(), False
     texts: list[str] = []
     linked = links = articles = 0
     boilerplate, article = False, 0
@@ -78,6 +96,7 @@ def blocks_of(page: str) -> list[Block]:
         nonlocal linked
         if text := " ".join(html.unescape("".join(texts)).split()):
             blocks.append(Block(text, linked, boilerplate, article))
+            marks_of.append(marks)
         texts.clear()
         linked = 0
 
@@ -106,19 +125,27 @@ def blocks_of(page: str) -> list[Block]:
         if m[2]:
             for depth in range(len(open_elements) - 1, -1, -1):
                 if open_elements[depth][0] == name:
-                    _, boilerplate, article = open_elements[depth]
+                    _, boilerplate, article, marks = open_elements[depth]
                     del open_elements[depth:]
                     break
         elif name not in ("p", "li"):  # these often lack their end
-            open_elements.append((name, boilerplate, article))
+            open_elements.append((name, boilerplate, article, marks))
+            if name == "main" or (name == "article" and not seen_article and not boilerplate and not is_marked(m[4])):
+                void_marks.update(marks)
+                seen_article = seen_article or name == "article"
             if name in ARTICLE and not article:
                 articles += 1
                 article = articles
             page_header = name == "header" and not article
-            if name in BOILERPLATE or page_header or (name not in ("html", "body") and MARKED.search(m[4])):
+            if name in BOILERPLATE or page_header:
                 boilerplate = True
+            elif name not in ("html", "body", *ARTICLE) and is_marked(m[4]):
+                n_marks += 1
+                marks = (*marks, n_marks)
     add(page[at:])
     close()
+    for block, around in zip(blocks, marks_of):
+        block.boilerplate = block.boilerplate or not void_marks.issuperset(around)
     return blocks
 
 

@@ -191,6 +191,23 @@ def test_main_text_in_languages_without_stop_words():
     assert html_text.extract("<article><h2><a href=x>Title</a></h2><p>Short.</p><p>Also short.</p></article>") == "Short. Also short."
 
 
+def test_class_names_that_only_resemble_boilerplate():
+    story = "The story of the town and of the river is one that all of us have heard in the long winter nights."
+    other = story.replace("town", "city")
+    for opening, end in (
+        ('<main class="content has-sidebar">', "</main>"), ('<article class="post comments-open">', "</article>"),
+        ('<section id="related-work">', "</section>"), ('<main class="search">', "</main>"),
+        ('<div class="page sidebar"><div id=banner><main>', "</main></div></div>"), ('<div class="widget"><article>', "</article></div>"),
+    ):
+        assert html_text.extract(f"{opening}<p>{story}</p>{end}") == story
+    for name in ("sidebar", "post sidebar", "site-footer", "comments-area", "widget_3", "related-posts"):
+        assert html_text.extract(f'<article><p>{story}</p></article><div class="{name}"><p>{other}</p></div>') == story
+    answers = f'<div id="comments"><article class="comment"><p>{other}</p></article></div>'
+    assert html_text.extract(f"<article><p>{story}</p></article>{answers}") == story
+    assert html_text.extract(f"<main><article><p>{story}</p></article>{answers}</main>") == story
+    assert html_text.extract(f"<main><p>{story}</p>{answers}</main>") == story
+
+
 def test_licenses(spark):
     mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction"
     texts = {
