@@ -13,10 +13,10 @@ from schemefit.llm.decontaminate import find_contamination
 from schemefit.llm.html_text import extract_main_text
 from schemefit.llm.license_scan import scan_licenses
 from schemefit.llm.line_dedup import dedup_lines
-from schemefit.llm.near_duplicates import near_duplicate_groups
+from schemefit.llm.near_duplicates import first_rows, grouped_rows
 from schemefit.llm.quality_rules import rate_quality
 from schemefit.llm.secret_scan import BASE_KINDS, scan_secrets
-from schemefit.llm.storage import read_table
+from schemefit.llm.storage import read_table, with_row_keys
 from schemefit.llm.token_counts import count_tokens
 from schemefit.llm.toxicity import fit_chain, score_toxicity
 
@@ -72,8 +72,14 @@ def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def near_duplicate_census(spark: SparkSession, base: str) -> DataFrame:
-    """The near-duplicate group of every document and whether it is the one to keep."""
-    return near_duplicate_groups(read_table(spark, base, "documents").select("doc_id", "text"))
+    """The near-duplicate group of every document and whether it is the one to keep.
+
+    A group is named by its smallest id, and by NULL if none of its documents has one.
+    """
+    groups = grouped_rows(with_row_keys(read_table(spark, base, "documents"), "_row").select("_row", "doc_id", "text"), "_row")
+    return groups.join(first_rows(groups, "_row"), "group").select(
+        "doc_id", "n_shingles", F.col("first_id").alias("component_id"), (F.col("first_key") == F.col("_row")).alias("kept")
+    )
 
 
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:

@@ -297,3 +297,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             (F.coalesce("component", "doc") == F.col("doc")).alias("kept"),
         )
     )
+
+
+def grouped_rows(rows: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(``key``, id, ``n_shingles``, ``group``) for each row; ``key`` is unique, ids may repeat or be missing."""
+    groups = near_duplicate_groups(rows, key, text_col).select(key, "n_shingles", F.col("component_id").alias("group"))
+    return stored(groups.join(rows.select(key, id_col), key), "near-duplicate-rows")
+
+
+def first_rows(groups: DataFrame, key: str, id_col: str = "doc_id") -> DataFrame:
+    """(``group``, ``first_key``, ``first_id``): the row to keep of each group, one with the smallest id."""
+    first = F.min(F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col(key).alias("key")))
+    return groups.groupBy("group").agg(first.alias("first")).select(
+        "group", F.col("first.key").alias("first_key"), F.col("first.id").alias("first_id")
+    )

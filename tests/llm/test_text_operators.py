@@ -13,12 +13,15 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from schemefit.llm import byte_bpe, html_text, license_scan, pretokens, quality_rules, secret_scan, toxicity
 from schemefit.llm.components import connected_components
 from schemefit.llm.decontaminate import find_contamination
+from schemefit.llm.jobs import near_duplicate_census
 from schemefit.llm.line_dedup import dedup_lines
 from schemefit.llm.near_duplicates import near_duplicate_groups
 from schemefit.llm.quality_rules import rate_quality
+from schemefit.llm.storage import read_table
 from schemefit.llm.token_counts import count_tokens
 
 LONG = "word " * 30_000
@@ -113,6 +116,25 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got == {i: (len(s), group[i], group[i] == i) for i, s in enumerate(sets)}
 
 
+def test_one_row_of_each_group_stays_with_repeated_and_missing_ids(spark, tmp_path):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    rows = [
+        (7, text("a")), (7, text("a")), (3, text("b")), (3, text("c")), (None, text("d")), (None, text("d")),
+        (None, text("a")), (9, text("e")), (8, text("e") + " more"), (None, text("f")),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = sorted([(7, text("a")), (3, text("b")), (3, text("c")), (None, text("d")), (8, text("e") + " more"), (None, text("f"))], key=str)
+    for table in (docs, read_table(spark, str(tmp_path), "documents")):
+        kept = corpus_pipeline.keep_one_of_each_group(spark, table, str(tmp_path)).collect()
+        assert sorted(map(tuple, kept), key=str) == expected
+    census = near_duplicate_census(spark, str(tmp_path)).collect()
+    assert sorted((str(r.doc_id), str(r.component_id), r.kept) for r in census) == sorted([
+        ("7", "7", True), ("7", "7", False), ("None", "7", False), ("3", "3", True), ("3", "3", True), ("None", "None", True),
+        ("None", "None", False), ("8", "8", True), ("9", "8", False), ("None", "None", True),
+    ])
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
