@@ -17,6 +17,7 @@ from schemefit.llm.near_duplicates import first_rows, grouped_rows
 from schemefit.llm.quality_rules import rate_quality
 from schemefit.llm.secret_scan import BASE_KINDS, scan_secrets
 from schemefit.llm.storage import read_table, with_row_keys
+from schemefit.llm.token_alignment import align_tokenizers
 from schemefit.llm.token_counts import count_tokens
 from schemefit.llm.toxicity import fit_chain, score_toxicity
 
@@ -109,3 +110,9 @@ def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
     labels = read_table(spark, base, "labels").select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
     chain = fit_chain(docs, labels, ("junk", "toxic"))
     return score_toxicity(docs, chain).select("doc_id", "p_junk", "p_toxic", F.col("is_toxic").alias("toxic"))
+
+
+def tokenizer_alignment(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, with a digest of the groups."""
+    aligned, _ = align_tokenizers(read_table(spark, base, "documents").select("doc_id", "text"), digests=True)
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))

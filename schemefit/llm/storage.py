@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from schemefit.session import scratch_dir, table_path
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and continue from the stored rows, so that a
     lost executor costs a reread instead of the work above."""
     path = scratch_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
