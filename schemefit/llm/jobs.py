@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schemefit.llm.byte_bpe import round_trip_digests
+from schemefit.llm.collocations import mine_collocations
 from schemefit.llm.decontaminate import find_contamination
 from schemefit.llm.html_text import extract_main_text
 from schemefit.llm.license_scan import scan_licenses
@@ -20,6 +21,8 @@ from schemefit.llm.storage import read_table, with_row_keys
 from schemefit.llm.token_alignment import align_tokenizers
 from schemefit.llm.token_counts import count_tokens
 from schemefit.llm.toxicity import fit_chain, score_toxicity
+from schemefit.llm.warc import RECORD_ID, read_archives, write_pages
+from schemefit.session import scratch_dir
 
 
 def shared_line_removal(spark: SparkSession, base: str) -> DataFrame:
@@ -116,3 +119,24 @@ def tokenizer_alignment(spark: SparkSession, base: str) -> DataFrame:
     """How the tokens of two vocabularies line up in every document, with a digest of the groups."""
     aligned, _ = align_tokenizers(read_table(spark, base, "documents").select("doc_id", "text"), digests=True)
     return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def page_archive(spark: SparkSession, base: str) -> DataFrame:
+    """Archive every web page, read the archives back and list what each record holds."""
+    path = scratch_dir(spark, "page-archive")
+    write_pages(read_table(spark, base, "pages"), path)
+
+    def page(record_id: str) -> F.Column:
+        return F.replace(record_id, F.lit(RECORD_ID), F.lit("")).try_cast("long")
+
+    stored_digest = F.replace("payload_digest", F.lit("sha1:"), F.lit(""))
+    return read_archives(spark, path).select(
+        page("record_id").alias("page_id"), "payload_bytes",
+        F.when(F.col("type") == "revisit", stored_digest).otherwise(F.sha1("payload")).alias("payload_digest"),
+        F.col("type").alias("record_type"), page("refers_to").alias("refers_to"),
+    )
+
+
+def collocations(spark: SparkSession, base: str) -> DataFrame:
+    """Each language's phrases whose words belong together most."""
+    return mine_collocations(read_table(spark, base, "documents").select("lang", "text"))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schemefit.llm.batches import map_texts
+from schemefit.llm.packing import pack, unpack
 from schemefit.llm.pretokens import PATTERN
 from schemefit.llm.storage import stored
 from schemefit.llm.token_counts import bytes_to_letters
@@ -60,16 +61,13 @@ def piece_bytes(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
 
 
 def pack_links(pairs: np.ndarray, weights: np.ndarray) -> bytes:
-    """A text's distinct links, sorted, and how often each occurs.  Steps between the A tokens, B
-    tokens and occurrences follow each other byte by byte, which leaves long runs of zeros."""
-    columns = np.stack([np.diff(pairs >> 20, prepend=0), pairs & 0xFFFFF, weights])
-    return np.ascontiguousarray(columns.astype("<u4").view(np.uint8).reshape(3, -1, 4).transpose(0, 2, 1)).tobytes()
+    """A text's distinct links, sorted, and how often each occurs."""
+    return pack(*(c.astype("<u4") for c in (np.diff(pairs >> 20, prepend=0), pairs & 0xFFFFF, weights)))
 
 
 def unpack_links(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-    planes = np.frombuffer(packed, np.uint8).reshape(3, 4, -1).transpose(0, 2, 1)
-    a, b, weights = np.ascontiguousarray(planes).view("<u4")[:, :, 0].astype(np.int64)
-    return np.cumsum(a) << 20 | b, weights
+    steps, b, weights = (c.astype(np.int64) for c in unpack(packed, "<u4", "<u4", "<u4"))
+    return np.cumsum(steps) << 20 | b, weights
 
 
 def interval_groups(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

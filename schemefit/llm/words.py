@@ -21,16 +21,16 @@ _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
 
-def _byte_class(separators: Iterable[int]) -> np.ndarray:
+def byte_class(separators: Iterable[int]) -> np.ndarray:
     table = np.ones(256, bool)
     table[list(separators)] = False
     return table
 
 
 #: Words are runs of anything but ASCII white space.
-SPACED = _byte_class([0x20, *range(0x09, 0x0E)])
+SPACED = byte_class([0x20, *range(0x09, 0x0E)])
 #: Words are runs of ASCII digits, ASCII letters and characters outside ASCII.
-ALPHANUMERIC = _byte_class([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
+ALPHANUMERIC = byte_class([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -47,7 +47,7 @@ _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
 
 @cache
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the hash base and of its inverse, modulo 2**64."""
     inverse = pow(_BASE, -1, 1 << 64)
     tables = []
@@ -71,7 +71,7 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's lower-cased bytes."""
         size = 1 << max(16, int(len(self.data)).bit_length())
-        power, inverse = _powers(size)
+        power, inverse = powers(size)
         total = np.zeros(len(self.data) + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[self.data] * power[: len(self.data)], out=total[1:])
         return mix((total[self.ends] - total[self.starts]) * inverse[self.starts])
