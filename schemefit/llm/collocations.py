@@ -58,7 +58,7 @@ class Phrases:
         hashes, n = words.hashes(), len(words.starts)
         text = np.repeat(np.arange(len(offsets) - 1), np.diff(words.first))
         piece = np.concatenate([[0], np.cumsum(_IS_BREAK[words.data])])[words.starts] + text
-        letters = np.concatenate([[0], np.cumsum(_LETTERS[words.data], dtype=np.uint64)]).astype(np.uint64)
+        letters = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_LETTERS[words.data], dtype=np.uint64)])
         second = mix(letters[words.ends] - letters[words.starts])
         power, inverse = (table[: n + 1] for table in powers(1 << max(16, n.bit_length())))
         sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(h * power[:n], dtype=np.uint64)]) for h in (hashes, second)]
@@ -178,7 +178,7 @@ def phrase_counts(
     spark = docs.sparkSession
     ship_package(spark)
     lang = F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN_LANGUAGE))
-    keyed = with_row_keys(docs.select(lang_col, text_col), "_row")
+    keyed = with_row_keys(docs, "_row")
     texts = keyed.select("_row", F.xxhash64(lang).alias("language"), F.col(text_col).alias("text"), lang.alias("lang"))
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     ranges = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), size // RANGE_BYTES)

@@ -139,4 +139,4 @@ def page_archive(spark: SparkSession, base: str) -> DataFrame:
 
 def collocations(spark: SparkSession, base: str) -> DataFrame:
     """Each language's phrases whose words belong together most."""
-    return mine_collocations(read_table(spark, base, "documents").select("lang", "text"))
+    return mine_collocations(read_table(spark, base, "documents"))

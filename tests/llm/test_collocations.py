@@ -4,9 +4,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from schemefit.llm.collocations import mine_collocations
+from schemefit.llm.collocations import _phrases, mine_collocations
 
 
 def plain_collocations(rows, min_count, max_words, top):
@@ -58,5 +59,13 @@ def test_collocations_equal_plain_counts(spark, rows, bits, max_words, top):
     assert sorted(map(tuple, got.collect())) == sorted(expected) and len(expected) >= 10
 
 
+def test_equal_phrases_have_equal_hashes():
+    texts = pa.array(["one two three. " * 50, "ONE two\tthree"])
+    batch = pa.record_batch([pa.array([0, 1]), pa.array([7, 7]), texts], names=["row", "language", "text"])
+    (_, found), = _phrases(batch, 3, 64)
+    hashes = {(found.written(i), int(found.prints[i]), int(found.checks[i])) for i in range(len(found.prints))}
+    assert len(hashes) == len({phrase for phrase, *_ in hashes}) == 7
+
+
 def test_no_documents(spark):
     assert mine_collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
