@@ -33,7 +33,7 @@ UNKNOWN_LANGUAGE = "und"
 BREAKS = b".,;:!?\n\v\f\r"
 WORD_BYTES = byte_class(BREAKS + b" \t")
 #: Fingerprints a task gathers before it sends them on.
-LOT = 3_000_000
+LOT = 1_000_000
 #: Bytes of text whose fingerprints are added up together.
 RANGE_BYTES = 16 << 20
 #: Each language's phrases are ranked in this many parts first, as one language may hold most.
@@ -115,7 +115,10 @@ def _frequent(texts: DataFrame, ranges: int, min_count: int, max_words: int, bit
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def send(entries: list[tuple]) -> pa.RecordBatch:
-            prints, counts, keys, checks = _both_checks(*_combine(*map(np.concatenate, zip(*entries))))
+            columns = list(map(np.concatenate, zip(*entries)))
+            entries.clear()
+            prints, counts, keys, checks = _both_checks(*_combine(*columns))
+            del columns
             order = np.argsort(prints, kind="stable")
             prints, counts, keys, checks = (x[order] for x in (prints, counts, keys, checks))
             cuts = [0, *np.searchsorted(prints, np.array(edges, np.uint64)).tolist(), len(prints)]
@@ -135,7 +138,7 @@ def _frequent(texts: DataFrame, ranges: int, min_count: int, max_words: int, bit
                 size += len(entries[-1][0])
                 if size >= LOT:
                     yield send(entries)
-                    entries, size = [], 0
+                    size = 0
         if entries:
             yield send(entries)
 
