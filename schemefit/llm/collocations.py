@@ -32,8 +32,10 @@ UNKNOWN_LANGUAGE = "und"
 #: Words end at these bytes and at spaces and tabs; phrases do not reach over them.
 BREAKS = b".,;:!?\n\v\f\r"
 WORD_BYTES = byte_class(BREAKS + b" \t")
+#: Bytes of text whose phrases a task lists at once; each takes about 40 bytes of memory.
+SLICE_BYTES = 500_000
 #: Fingerprints a task gathers before it sends them on.
-LOT = 1_000_000
+LOT = 700_000
 #: Bytes of text whose fingerprints are added up together.
 RANGE_BYTES = 16 << 20
 #: Each language's phrases are ranked in this many parts first, as one language may hold most.
@@ -86,7 +88,7 @@ class Phrases:
 def _phrases(batch: pa.RecordBatch, max_words: int, bits: int) -> Iterator[tuple[int, Phrases]]:
     """The phrases of a batch (key, language hash, text), some texts at a time, with their first row."""
     languages = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-    for row, end, data, offsets in text_slices(batch.column(2)):
+    for row, end, data, offsets in text_slices(batch.column(2), SLICE_BYTES):
         yield row, Phrases(find_words(data, offsets, WORD_BYTES), offsets, languages[row:end], max_words, bits)
 
 
