@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from schemefit.llm.batches import map_texts
 from schemefit.llm.components import connected_components
+from schemefit.llm.membership import rows_listed
 from schemefit.llm.storage import stored
 from schemefit.llm.words import SPACED, find_words, mix, text_slices
 from schemefit.session import ship_package
@@ -268,8 +269,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     pairs = stored(_proposals(signatures.withColumn("component", F.col("doc")), buckets, every=False), "near-duplicate-pairs")
     # Members of buckets with several blocks may meet their only partner in another block later.
     split = buckets.where(F.col("blocks") > 1).select("doc")
-    needed = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).union(split).distinct()
-    sets = stored(map_texts(texts.join(needed, "doc", "left_semi"), F.col("text"), ["doc"], "shingles binary", lambda: _pack_sets), "near-duplicate-sets")
+    needed = stored(pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).union(split).distinct(), "near-duplicate-needed")
+    sets = stored(map_texts(rows_listed(texts, needed, "doc"), F.col("text"), ["doc"], "shingles binary", lambda: _pack_sets), "near-duplicate-sets")
     links = stored(_confirm(pairs, sets), "near-duplicate-links")
     joined = connected_components(links)
 
