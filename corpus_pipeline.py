@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from schemefit.llm.byte_bpe import encode_documents
 from schemefit.llm.decontaminate import find_contamination
 from schemefit.llm.line_dedup import dedup_lines
+from schemefit.llm.membership import rows_not_listed
 from schemefit.llm.near_duplicates import first_rows, grouped_rows
 from schemefit.llm.quality_rules import rate_quality
 from schemefit.llm.storage import read_table, stored, with_row_keys
@@ -31,8 +32,10 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near-duplicates, also where ids repeat or are missing."""
     rows = with_row_keys(docs, "_row")
-    kept = first_rows(grouped_rows(rows, "_row"), "_row").select(F.col("first_key").alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    groups = grouped_rows(rows, "_row")
+    kept = first_rows(groups, "_row").select(F.col("first_key").alias("_row"))
+    dropped = stored(groups.join(kept, "_row", "left_anti").select("_row"), "near-duplicate-rest")
+    return rows_not_listed(rows, dropped, "_row").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
