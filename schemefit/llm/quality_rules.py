@@ -44,8 +44,12 @@ MIN_GROUP = 200
 GROUP_PARTS = 64
 #: Estimates that may be broadcast: each takes about 300 bytes, so 15 MB.
 BROADCAST_GROUPS = 50_000
-#: Concentration steps; each one lowers the determinant or changes nothing.
-STEPS = 4
+#: The nearest half of normally distributed documents spreads less than all of them.  Its covariance
+#: times this factor estimates theirs: CORE_SHARE / P(chi-squared with 7 degrees <= 4.351), where 4.351 is
+#: the median of the chi-squared distribution with 5 degrees.
+CONSISTENCY = 0.5 / 0.2615
+#: Each concentration step lowers the determinant; they end when no group's falls by this share.
+STILL_FALLING = 0.01
 
 STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_repeated_next long"
 
@@ -133,20 +137,22 @@ def _moments() -> list[Column]:
 
 
 def _estimates(moments: DataFrame) -> DataFrame:
-    """One row per group: its centre and the inverse of its covariance."""
-    schema = moments.select("cell", "mean", F.col("products").alias("inverse")).schema
+    """One row per group: its centre, the inverse of its covariance and the logarithm of that one's
+    determinant (``volume``)."""
+    schema = moments.select("cell", "mean", F.col("products").alias("inverse"), F.lit(0.0).alias("volume")).schema
 
     def invert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         floors = np.diag(np.square(FEATURE_FLOORS))
         for batch in batches:
-            inverses = []
+            inverses, volumes = [], []
             for mean, products in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 mean = np.array(mean)
                 covariance = np.array(products).reshape(len(mean), -1) - np.outer(mean, mean)
-                inverses.append(np.linalg.inv(covariance + floors).ravel())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(inverses, pa.list_(pa.float64()))], names=schema.names
-            )
+                covariance = CONSISTENCY * covariance + floors
+                inverses.append(np.linalg.inv(covariance).ravel())
+                volumes.append(np.linalg.slogdet(covariance)[1])
+            columns = [batch.column(0), batch.column(1), pa.array(inverses, pa.list_(pa.float64())), pa.array(volumes, pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     ship_package(moments.sparkSession)
     return moments.select("cell", "mean", "products").mapInArrow(invert, schema)
@@ -183,7 +189,7 @@ def group_estimates(stats: DataFrame) -> DataFrame:
         .alias("cell"),
     )
     part = F.pmod(F.monotonically_increasing_id(), F.lit(GROUP_PARTS)).cast("int")
-    points = stats.select("_group", _features().alias("x"), part.alias("part")).join(chosen, "_group")
+    points = stats.select("_group", _features().alias("x"), part.alias("part")).join(_per_part(chosen), ["_group", "part"])
     estimates = _concentrate(stored(points.select("cell", "part", "x"), "quality-features"))
     return stored(
         chosen.join(estimates, "cell").select("_group", F.struct("mean", "inverse").alias("_estimate")), "quality-groups"
@@ -196,18 +202,22 @@ def _per_part(groups: DataFrame, name: str = "part") -> DataFrame:
 
 
 def _concentrate(points: DataFrame) -> DataFrame:
-    """The minimum-covariance-determinant estimate of each cell, by concentration steps."""
+    """The minimum-covariance-determinant estimate of each cell, by concentration steps until no
+    cell's determinant falls any more."""
     d = len(FEATURE_FLOORS)
     x = [F.get("x", F.lit(i)) for i in range(d)]
     centre = points.groupBy("cell").agg(F.array(*[F.percentile_approx(v, 0.5) for v in x]).alias("mean"))
     spread = [F.lit(1.0 / f**2 if i == j else 0.0) for i, f in enumerate(FEATURE_FLOORS) for j in range(d)]
-    estimate = centre.withColumn("inverse", F.array(*spread))
-    for _ in range(STEPS):
+    estimate = centre.withColumn("inverse", F.array(*spread)).withColumn("volume", F.lit(float("inf")))
+    falling = True
+    while falling:
         distance = _distance("x", "mean", "inverse").alias("distance")
         distances = points.join(_per_part(estimate), ["cell", "part"]).select("cell", "part", "x", distance)
         cut = distances.groupBy("cell").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("cut"))
         core = distances.join(_per_part(cut), ["cell", "part"]).where(F.col("distance") <= F.col("cut"))
-        estimate = stored(_estimates(core.groupBy("cell").agg(*_moments())), "quality-estimate")
+        before, estimate = estimate, stored(_estimates(core.groupBy("cell").agg(*_moments())), "quality-estimate")
+        fall = before.select("cell", F.col("volume").alias("before")).join(estimate, "cell").select(F.max(F.col("before") - F.col("volume")))
+        falling = (fall.first()[0] or 0.0) > STILL_FALLING
     return estimate
 
 

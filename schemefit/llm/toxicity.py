@@ -119,7 +119,7 @@ def _best_cut(probability: np.ndarray, labels: np.ndarray) -> float:
 class ClassifierChain:
     categories: Sequence[str]
     vocabulary: np.ndarray
-    models: list[LinearModel]
+    models: list[LinearModel | None]  # None for a category without positive examples
 
     @classmethod
     def fit(cls, documents: list[np.ndarray], labels: np.ndarray, categories: Sequence[str]) -> ClassifierChain:
@@ -131,6 +131,10 @@ class ClassifierChain:
         earlier = np.zeros((len(documents), 0))
         models = []
         for target in labels.T.astype(float):
+            if not target.any():
+                models.append(None)
+                earlier = np.column_stack([earlier, np.zeros(len(documents))])
+                continue
             unseen = np.zeros(len(documents))
             for k in range(FOLDS):
                 seen, held = np.flatnonzero(fold != k), np.flatnonzero(fold == k)
@@ -143,12 +147,12 @@ class ClassifierChain:
         return cls(tuple(categories), vocabulary, models)
 
     def predict(self, documents: list[np.ndarray]) -> np.ndarray:
-        """One column of probabilities per category."""
+        """One column of probabilities per category, NaN where nothing was learnt."""
         rows = Rows.of(self.vocabulary, documents)
         earlier, out = np.zeros((len(documents), 0)), []
         for model in self.models:
-            out.append(model.predict(rows, earlier))
-            earlier = np.column_stack([earlier, _log_odds(out[-1])])
+            out.append(model.predict(rows, earlier) if model else np.full(len(documents), np.nan))
+            earlier = np.column_stack([earlier, _log_odds(out[-1]) if model else np.zeros(len(documents))])
         return np.column_stack(out) if out else earlier
 
 
@@ -177,6 +181,7 @@ def score_toxicity(docs: DataFrame, chain: ClassifierChain, text_col: str = "tex
     """Add ``p_<category>`` and ``is_<category>`` to ``docs`` for each category of the chain.
 
     Whole texts are scored.  A NULL or empty text has no words and gets the chain's constant part.
+    Without positive examples of a category its probability is NULL and no text belongs to it.
     """
     shared = docs.sparkSession.sparkContext.broadcast(chain)
 
@@ -185,8 +190,8 @@ def score_toxicity(docs: DataFrame, chain: ClassifierChain, text_col: str = "tex
 
         def score(texts: pa.Array) -> list[pa.Array]:
             p = chain.predict(distinct_words(texts))
-            cuts = [model.cut for model in chain.models]
-            return [pa.array(column) for k, cut in enumerate(cuts) for column in (p[:, k], p[:, k] >= cut)]
+            cuts = [model.cut if model else np.inf for model in chain.models]
+            return [column for k, cut in enumerate(cuts) for column in (pa.array(p[:, k], from_pandas=True), pa.array(p[:, k] >= cut))]
 
         return score
 
