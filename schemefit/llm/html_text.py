@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -39,6 +40,9 @@ MAX_LINK_SHARE = 0.4
 RAW = "script|style|noscript|template|svg|iframe|object|canvas|textarea|select|math|title"
 BOILERPLATE = frozenset("nav footer aside form menu dialog button head".split())
 ARTICLE = frozenset(("article", "main"))
+#: What a page's head may hold; anything else ends it.
+IN_HEAD = frozenset("base link meta".split())
+BOILERPLATE_TAG = re.compile(rf"<(/?)({'|'.join(sorted(BOILERPLATE - {'head', 'form'}))})\b", re.IGNORECASE)
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ATTRIBUTE = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -54,8 +58,11 @@ MARKED = re.compile(
     ),
     re.IGNORECASE,
 )
+#: What may stand in a tag.  A quote opens a value only after "=", and a new tag ends a broken one, so
+#: that no part of a page is read over and over.
+INSIDE = r"""(?:[^<>=]++|=\s*+(?:"[^"]*"|'[^']*')?)*+"""
 TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""",
+    rf"""<!--.*?(?:-->|\Z)|<({RAW})\b{INSIDE}>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)({INSIDE})>|<[!?/][^<>]*>""",
     re.IGNORECASE | re.DOTALL,
 )
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -81,22 +88,27 @@ def blocks_of(page: str) -> list[Block]:
     """Cut a page into blocks of text at every element that is not inline.
 
     Names mark an element as boilerplate unless it is, or holds, the main element or the first article
-    (one named as a comment or the like does not count as the first).
+    (one named as a comment or the like does not count as the first).  The same holds for forms and for
+    menus and the like that the page never closes; without an article, they are text if they hold most
+    of it.
     """
     blocks: list[Block] = []
-    open_elements: list[tuple[str, bool, int, tuple[int, ...]]] = []  # name; around it: boilerplate, article, marks
-    marks_of: list[tuple[int, ...]] = []  # for each block, the numbers of the marked elements around it
-    marks: tuple[int, ...] = ()
-    n_marks, void_marks, seen_article = 0, set(), False
+    open_elements: list[tuple[str, bool, int, int]] = []  # name; around it: boilerplate, article, mark
+    open_names: Counter[str] = Counter()
+    marks_of: list[int] = []  # for each block, the innermost marked element around it, 0 for none
+    mark, around, void, soft, seen_article = 0, [0], [True], [], False  # of each mark: the one around it, whether it counts
+    ends = Counter((m[2].lower(), m[1]) for m in BOILERPLATE_TAG.finditer(page))
+    unclosed = {"form", *(name for name, end in ends if ends[name, ""] > ends[name, "/"])}
     texts: list[str] = []
-    linked = links = articles = 0
+    linked = links = articles = link_depth = 0
+    in_item = link_in_item = False
     boilerplate, article = False, 0
 
     def close() -> None:
         nonlocal linked
         if text := " ".join(html.unescape("".join(texts)).split()):
             blocks.append(Block(text, linked, boilerplate, article))
-            marks_of.append(marks)
+            marks_of.append(mark)
         texts.clear()
         linked = 0
 
@@ -116,36 +128,61 @@ def blocks_of(page: str) -> list[Block]:
                 close()
             continue
         if name == "a":
-            links = 0 if m[2] else 1
+            links, link_depth, link_in_item = 0 if m[2] else 1, len(open_elements), in_item
         if name in INLINE:
             continue
         close()
+        if open_names["head"] and not m[2] and name not in IN_HEAD:
+            m_head = next(i for i, element in enumerate(open_elements) if element[0] == "head")
+            _, boilerplate, article, mark = open_elements[m_head]
+            open_names.subtract(element[0] for element in open_elements[m_head:])
+            del open_elements[m_head:]
         if name in VOID:
             continue
-        if m[2]:
-            for depth in range(len(open_elements) - 1, -1, -1):
-                if open_elements[depth][0] == name:
-                    _, boilerplate, article, marks = open_elements[depth]
-                    del open_elements[depth:]
+        if name in ("p", "li"):  # these often lack their end
+            links = 0 if link_in_item else links
+            in_item = not m[2]
+        elif m[2]:
+            while open_names[name]:
+                closed, boilerplate, article, mark = open_elements.pop()
+                open_names[closed] -= 1
+                if closed == name:
                     break
-        elif name not in ("p", "li"):  # these often lack their end
-            open_elements.append((name, boilerplate, article, marks))
+            links = links if len(open_elements) >= link_depth else 0
+        else:
+            open_elements.append((name, boilerplate, article, mark))
+            open_names[name] += 1
             if name == "main" or (name == "article" and not seen_article and not boilerplate and not is_marked(m[4])):
-                void_marks.update(marks)
+                outer = mark
+                while not void[outer]:
+                    void[outer], outer = True, around[outer]
                 seen_article = seen_article or name == "article"
             if name in ARTICLE and not article:
                 articles += 1
                 article = articles
             page_header = name == "header" and not article
-            if name in BOILERPLATE or page_header:
+            if (name in BOILERPLATE and name not in unclosed) or page_header:
                 boilerplate = True
-            elif name not in ("html", "body", *ARTICLE) and is_marked(m[4]):
-                n_marks += 1
-                marks = (*marks, n_marks)
+            elif name in unclosed or (name not in ("html", "body", *ARTICLE) and is_marked(m[4])):
+                around.append(mark)
+                void.append(False)
+                mark = len(around) - 1
+                if name in unclosed:
+                    soft.append(mark)
     add(page[at:])
     close()
-    for block, around in zip(blocks, marks_of):
-        block.boilerplate = block.boilerplate or not void_marks.issuperset(around)
+    if soft and not articles:
+        held = [0] * len(around)
+        for block, inner in zip(blocks, marks_of):
+            held[inner] += len(block.text) if not block.boilerplate and judge(block) else 0
+        for inner in range(len(around) - 1, 0, -1):
+            held[around[inner]] += held[inner]
+        for inner in soft:
+            void[inner] = 2 * held[inner] > held[0]
+    for inner in range(1, len(around)):
+        void[inner] = void[inner] and void[around[inner]]
+    for block, inner in zip(blocks, marks_of):
+        block.boilerplate = block.boilerplate or not void[inner]
     return blocks
 
 
@@ -192,24 +229,23 @@ def main_blocks(blocks: list[Block]) -> list[Block]:
     with_text = {block.article for block, label in zip(blocks, labels) if label}
     has_article = any(block.article for block in blocks)
 
-    def nearest(order: range, article: int) -> list[tuple[int, bool] | None]:
-        out, last = [None] * len(blocks), None
+    def nearest(order: range) -> list[tuple[int, bool] | None]:
+        out, last = [None] * len(blocks), {}
         for i in order:
-            if labels[i] is not None and blocks[i].article == article:
-                last = (i, labels[i])
-            out[i] = last
+            if labels[i] is not None:
+                last[blocks[i].article] = (i, labels[i])
+            out[i] = last.get(blocks[i].article)
         return out
 
     final = list(labels)
-    for article in {b.article for b, label in zip(blocks, labels) if label is None}:
-        before, after = nearest(range(len(blocks)), article), nearest(range(len(blocks) - 1, -1, -1), article)
-        for i, block in enumerate(blocks):
-            if labels[i] is None and block.article == article:
-                around = sorted((abs(i - at), label) for at, label in filter(None, (before[i], after[i])))
-                if around and (not article or article in with_text) and (len(around) == 1 or around[0][0] < around[1][0] or around[0][1] == around[1][1]):
-                    final[i] = around[0][1]
-                else:
-                    final[i] = bool(article) or not has_article
+    before, after = nearest(range(len(blocks))), nearest(range(len(blocks) - 1, -1, -1))
+    for i, block in enumerate(blocks):
+        if labels[i] is None:
+            around = sorted((abs(i - at), label) for at, label in filter(None, (before[i], after[i])))
+            if around and (not block.article or block.article in with_text) and (len(around) == 1 or around[0][0] < around[1][0] or around[0][1] == around[1][1]):
+                final[i] = around[0][1]
+            else:
+                final[i] = bool(block.article) or not has_article
     return [block for block, label in zip(blocks, final) if label]
 
 
