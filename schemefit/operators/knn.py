@@ -65,13 +65,14 @@ def _key_ranks(keys: np.ndarray) -> np.ndarray:
     return ranks
 
 
-def block_top_k(qkeys, q: np.ndarray, ikeys, x: np.ndarray, k: int, exclude_self: bool = False):
+def block_top_k(qkeys, q: np.ndarray, ikeys, x: np.ndarray, k: int, exclude_self: bool = False, ruled_out=None):
     """Exact top-k items for every query row: arrays (query_keys, item_keys, distances).
 
     Per chunk of queries: approximate distances by one matrix product; the k + 16 smallest per
     row are re-scored exactly with a left-to-right sum; rows whose shortlist cannot be proven
     to hold every item within the rounding tolerance of the k-th value are re-scored over all
-    such items.  Ties go to the smaller item key.
+    such items.  Ties go to the smaller item key.  ``ruled_out`` takes a range of query rows and says
+    which items they may not get.
     """
     qkeys = np.asarray(qkeys, dtype=object)
     ikeys = np.asarray(ikeys, dtype=object)
@@ -96,6 +97,8 @@ def block_top_k(qkeys, q: np.ndarray, ikeys, x: np.ndarray, k: int, exclude_self
             if hit:
                 rr, cc = zip(*hit)
                 approx[list(rr), list(cc)] = np.inf
+        if ruled_out is not None:
+            approx[ruled_out(slice(s, s + rows))] = np.inf
         tol = 1e-7 * (qq + xmax) + 1e-12
         if m_cand < n:
             cand = np.argpartition(approx, m_cand - 1, axis=1)[:, :m_cand]
@@ -138,14 +141,24 @@ def block_top_k(qkeys, q: np.ndarray, ikeys, x: np.ndarray, k: int, exclude_self
     return np.concatenate(out_q), np.concatenate(out_i), np.concatenate(out_d)
 
 
-def arrow_top_k(qtable, xtable, k: int, exclude_self: bool, qtype, itype):
+def fact_arrays(table, names) -> dict[str, np.ndarray]:
+    """Columns by name: numbers as doubles with NaN for NULL, texts with '' for NULL."""
+    series = {name: table.column(f"_f_{name}").to_pandas() for name in names}
+    return {n: v.fillna("").to_numpy(object) if v.dtype == object or str(v.dtype).startswith("str") else v.to_numpy(float) for n, v in series.items()}
+
+
+def arrow_top_k(qtable, xtable, k: int, exclude_self: bool, qtype, itype, ruled_out=None, query_facts=(), item_facts=()):
     """Cogroup kernel on Arrow tables (_qk, _v) and (_ik, _v) -> table (_qk, _ik, distance)."""
     import pyarrow as pa
 
     qkeys = qtable.column("_qk").to_numpy(zero_copy_only=False)
     ikeys = xtable.column("_ik").to_numpy(zero_copy_only=False)
+    excluded = None
+    if ruled_out is not None:
+        people, things = fact_arrays(qtable, query_facts), fact_arrays(xtable, item_facts)
+        excluded = lambda rows: ruled_out({name: values[rows] for name, values in people.items()}, things)
     qk, ik, d = block_top_k(qkeys, arrow_matrix(qtable.column("_v")), ikeys, arrow_matrix(xtable.column("_v")),
-                            k, exclude_self)
+                            k, exclude_self, excluded)
     return pa.table({"_qk": pa.array(list(qk), type=qtype), "_ik": pa.array(list(ik), type=itype),
                      "distance": pa.array(d, type=pa.float64())})
 
@@ -163,7 +176,8 @@ def _block_counts(n_queries: int, n_items: int, dim: int, parallelism: int,
 def knn_join(queries: DataFrame, items: DataFrame, k: int, query_key: str, item_key: str,
              vector: str = "embedding", exclude_self: bool = False,
              max_block_bytes: int = 64 << 20, dim: int | None = None,
-             items_stored: bool = False, queries_stored: bool = False) -> DataFrame:
+             items_stored: bool = False, queries_stored: bool = False, ruled_out=None,
+             query_facts: tuple[str, ...] = (), item_facts: tuple[str, ...] = ()) -> DataFrame:
     """Exact k nearest items for every query: (query_key, rank, item_key, distance).
 
     ``queries`` and ``items`` hold one valid vector per key (see ``valid_for_model``).  With
@@ -171,15 +185,20 @@ def knn_join(queries: DataFrame, items: DataFrame, k: int, query_key: str, item_
     known, saves a look at the data for block sizing.  ``items_stored`` / ``queries_stored`` say a side is
     already materialized (a fixed index, or an input the caller reuses) and need not be stored
     again.
+
+    ``ruled_out`` bars items from queries: it gets the columns ``query_facts`` and ``item_facts`` as arrays
+    by name (see :func:`fact_arrays`) and returns a matrix of booleans, queries by items.  The search
+    goes on past barred items.
     """
     spark = queries.sparkSession
     ship_package(spark)
     # Both inputs are stored once: block sizing needs their row counts, and upstream work
     # (de-duplication, embedding) must not run again for the join itself.
-    q = queries.select(F.col(query_key).alias("_qk"), F.col(vector).alias("_v"))
+    q = queries.select(F.col(query_key).alias("_qk"), F.col(vector).alias("_v"),
+                       *[F.col(f).alias(f"_f_{f}") for f in query_facts])
     if not queries_stored:
         q = cut_lineage(q)
-    x = items.select(F.col(item_key).alias("_ik"), F.col(vector).alias("_v"))
+    x = items.select(F.col(item_key).alias("_ik"), F.col(vector).alias("_v"), *[F.col(f).alias(f"_f_{f}") for f in item_facts])
     if not items_stored:
         x = cut_lineage(x)
     n_q, n_x = q.count(), x.count()
@@ -211,7 +230,7 @@ def knn_join(queries: DataFrame, items: DataFrame, k: int, query_key: str, item_
     qa, ia = to_arrow_type(qt), to_arrow_type(it)
 
     def pair(qtable, xtable):
-        return arrow_top_k(qtable, xtable, k, exclude_self, qa, ia)
+        return arrow_top_k(qtable, xtable, k, exclude_self, qa, ia, ruled_out, query_facts, item_facts)
 
     cands = (
         qrep.groupBy("_qb", "_ib")
