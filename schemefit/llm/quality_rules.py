@@ -8,6 +8,7 @@ junk cannot pull away; documents far from it by Mahalanobis distance are rejecte
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +49,7 @@ BROADCAST_GROUPS = 50_000
 #: times this factor estimates theirs: CORE_SHARE / P(chi-squared with 7 degrees <= 4.351), where 4.351 is
 #: the median of the chi-squared distribution with 5 degrees.
 CONSISTENCY = 0.5 / 0.2615
-#: Each concentration step lowers the determinant; they end when no group's falls by this share.
+#: Each concentration step lowers the determinant; a group is done when its own falls by less than this share.
 STILL_FALLING = 0.01
 
 STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_repeated_next long"
@@ -202,23 +203,25 @@ def _per_part(groups: DataFrame, name: str = "part") -> DataFrame:
 
 
 def _concentrate(points: DataFrame) -> DataFrame:
-    """The minimum-covariance-determinant estimate of each cell, by concentration steps until no
-    cell's determinant falls any more."""
+    """The minimum-covariance-determinant estimate of each cell, by concentration steps until its
+    determinant falls no more.  Cells that are done take no part in later steps."""
     d = len(FEATURE_FLOORS)
     x = [F.get("x", F.lit(i)) for i in range(d)]
     centre = points.groupBy("cell").agg(F.array(*[F.percentile_approx(v, 0.5) for v in x]).alias("mean"))
     spread = [F.lit(1.0 / f**2 if i == j else 0.0) for i, f in enumerate(FEATURE_FLOORS) for j in range(d)]
     estimate = centre.withColumn("inverse", F.array(*spread)).withColumn("volume", F.lit(float("inf")))
-    falling = True
-    while falling:
+    done = []
+    while True:
         distance = _distance("x", "mean", "inverse").alias("distance")
         distances = points.join(_per_part(estimate), ["cell", "part"]).select("cell", "part", "x", distance)
         cut = distances.groupBy("cell").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("cut"))
         core = distances.join(_per_part(cut), ["cell", "part"]).where(F.col("distance") <= F.col("cut"))
-        before, estimate = estimate, stored(_estimates(core.groupBy("cell").agg(*_moments())), "quality-estimate")
-        fall = before.select("cell", F.col("volume").alias("before")).join(estimate, "cell").select(F.max(F.col("before") - F.col("volume")))
-        falling = (fall.first()[0] or 0.0) > STILL_FALLING
-    return estimate
+        new = _estimates(core.groupBy("cell").agg(*_moments())).join(estimate.select("cell", F.col("volume").alias("before")), "cell")
+        new = stored(new.withColumn("falling", F.col("before") - F.col("volume") > STILL_FALLING).drop("before"), "quality-estimate")
+        done.append(new.where("NOT falling").drop("falling"))
+        estimate = new.where("falling").drop("falling")
+        if estimate.isEmpty():
+            return reduce(DataFrame.union, done)
 
 
 def _with_estimates(docs: DataFrame, estimates: DataFrame) -> DataFrame:
