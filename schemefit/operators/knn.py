@@ -65,15 +65,18 @@ def _key_ranks(keys: np.ndarray) -> np.ndarray:
     return ranks
 
 
-def block_top_k(qkeys, q: np.ndarray, ikeys, x: np.ndarray, k: int, exclude_self: bool = False, ruled_out=None):
+def block_top_k(qkeys, q: np.ndarray, ikeys, x: np.ndarray, k: int, exclude_self: bool = False, ruled_out=None,
+                decimals: int | None = None):
     """Exact top-k items for every query row: arrays (query_keys, item_keys, distances).
 
     Per chunk of queries: approximate distances by one matrix product; the k + 16 smallest per
     row are re-scored exactly with a left-to-right sum; rows whose shortlist cannot be proven
     to hold every item within the rounding tolerance of the k-th value are re-scored over all
     such items.  Ties go to the smaller item key.  ``ruled_out`` takes a range of query rows and says
-    which items they may not get.
+    which items they may not get.  Distances are first rounded to ``decimals``, at most 9, if given; that moves
+    them by less than the tolerance.
     """
+    rounded = (lambda d: d) if decimals is None else (lambda d: np.round(d, decimals))
     qkeys = np.asarray(qkeys, dtype=object)
     ikeys = np.asarray(ikeys, dtype=object)
     n = x.shape[0]
@@ -111,7 +114,7 @@ def block_top_k(qkeys, q: np.ndarray, ikeys, x: np.ndarray, k: int, exclude_self
         if good.size:
             cg = cand[good]
             diff = x[cg] - qc[good][:, None, :]
-            exact = np.cumsum(diff * diff, axis=2)[..., -1]
+            exact = rounded(np.cumsum(diff * diff, axis=2)[..., -1])
             exact[~np.isfinite(cand_approx[good])] = np.inf
             o1 = np.argsort(krank[cg], axis=1, kind="stable")
             e1 = np.take_along_axis(exact, o1, axis=1)
@@ -131,7 +134,7 @@ def block_top_k(qkeys, q: np.ndarray, ikeys, x: np.ndarray, k: int, exclude_self
                 idx = np.flatnonzero(np.isfinite(row))
             if idx.size == 0:
                 continue
-            exact = exact_sq_l2(qc[r], x[idx])
+            exact = rounded(exact_sq_l2(qc[r], x[idx]))
             order = np.lexsort((krank[idx], exact))[:kk]
             out_q.append(np.repeat(qk[r:r + 1], order.size))
             out_i.append(ikeys[idx[order]])
@@ -147,7 +150,8 @@ def fact_arrays(table, names) -> dict[str, np.ndarray]:
     return {n: v.fillna("").to_numpy(object) if v.dtype == object or str(v.dtype).startswith("str") else v.to_numpy(float) for n, v in series.items()}
 
 
-def arrow_top_k(qtable, xtable, k: int, exclude_self: bool, qtype, itype, ruled_out=None, query_facts=(), item_facts=()):
+def arrow_top_k(qtable, xtable, k: int, exclude_self: bool, qtype, itype, ruled_out=None, query_facts=(), item_facts=(),
+                decimals: int | None = None):
     """Cogroup kernel on Arrow tables (_qk, _v) and (_ik, _v) -> table (_qk, _ik, distance)."""
     import pyarrow as pa
 
@@ -158,7 +162,7 @@ def arrow_top_k(qtable, xtable, k: int, exclude_self: bool, qtype, itype, ruled_
         people, things = fact_arrays(qtable, query_facts), fact_arrays(xtable, item_facts)
         excluded = lambda rows: ruled_out({name: values[rows] for name, values in people.items()}, things)
     qk, ik, d = block_top_k(qkeys, arrow_matrix(qtable.column("_v")), ikeys, arrow_matrix(xtable.column("_v")),
-                            k, exclude_self, excluded)
+                            k, exclude_self, excluded, decimals)
     return pa.table({"_qk": pa.array(list(qk), type=qtype), "_ik": pa.array(list(ik), type=itype),
                      "distance": pa.array(d, type=pa.float64())})
 
@@ -177,7 +181,7 @@ def knn_join(queries: DataFrame, items: DataFrame, k: int, query_key: str, item_
              vector: str = "embedding", exclude_self: bool = False,
              max_block_bytes: int = 64 << 20, dim: int | None = None,
              items_stored: bool = False, queries_stored: bool = False, ruled_out=None,
-             query_facts: tuple[str, ...] = (), item_facts: tuple[str, ...] = ()) -> DataFrame:
+             query_facts: tuple[str, ...] = (), item_facts: tuple[str, ...] = (), decimals: int | None = None) -> DataFrame:
     """Exact k nearest items for every query: (query_key, rank, item_key, distance).
 
     ``queries`` and ``items`` hold one valid vector per key (see ``valid_for_model``).  With
@@ -188,7 +192,7 @@ def knn_join(queries: DataFrame, items: DataFrame, k: int, query_key: str, item_
 
     ``ruled_out`` bars items from queries: it gets the columns ``query_facts`` and ``item_facts`` as arrays
     by name (see :func:`fact_arrays`) and returns a matrix of booleans, queries by items.  The search
-    goes on past barred items.
+    goes on past barred items.  ``decimals`` rounds distances before they are ranked.
     """
     spark = queries.sparkSession
     ship_package(spark)
@@ -230,7 +234,7 @@ def knn_join(queries: DataFrame, items: DataFrame, k: int, query_key: str, item_
     qa, ia = to_arrow_type(qt), to_arrow_type(it)
 
     def pair(qtable, xtable):
-        return arrow_top_k(qtable, xtable, k, exclude_self, qa, ia, ruled_out, query_facts, item_facts)
+        return arrow_top_k(qtable, xtable, k, exclude_self, qa, ia, ruled_out, query_facts, item_facts, decimals)
 
     cands = (
         qrep.groupBy("_qb", "_ib")
