@@ -109,6 +109,12 @@ def current_versions(raw: DataFrame, time_col: str = "scraped_at", with_counts:
     return picked.select("slug", *[F.col(f"_cur.{c}").alias(c) for c in cols if c != "slug"])
 
 
+def current_versions_by(raw: DataFrame, period: str, time_col: str = "scraped_at") -> DataFrame:
+    """The current version of each slug among the rows of each ``period`` (a column of ``raw``)."""
+    picked = raw.groupBy("slug", period).agg(F.max(_version_struct(raw.drop(period), time_col)).alias("_cur"))
+    return picked.select("slug", period, *[F.col(f"_cur.{c}").alias(c) for c in raw.columns if c not in ("slug", period)])
+
+
 def versions_by_time(raw: DataFrame, time_col: str = "scraped_at") -> DataFrame:
     """One raw row per slug and time, chosen among rows of the same time as in :func:`current_versions`."""
     picked = raw.groupBy("slug", time_col).agg(F.max(_version_struct(raw, time_col)).alias("_cur"))
