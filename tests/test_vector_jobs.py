@@ -93,3 +93,20 @@ def test_vector_problem_precedence(spark):
     got = {r["slug"]: r["problem"] for r in with_registry(vecs, reg).select("slug", problem_column().alias("problem")).collect()}
     assert got == {"a": "unknown_model", "b": "null_vector", "c": "wrong_length", "d": "null_element",
                    "e": "non_finite", "f": "non_finite", "g": None, "h": "unknown_model"}
+
+
+@pytest.mark.parametrize("scale", [1.0, 1e-20, 1e25])
+def test_block_search_equals_all_distances(scale):
+    """Near ties, exact copies and vectors whose squares leave single precision are ranked by their exact distances."""
+    rng = np.random.default_rng(11)
+    items = (rng.integers(0, 3, (700, 12)) * scale).astype(np.float32)
+    items[:50, 0] += np.float32(1e-6 * scale)
+    queries = (rng.integers(0, 3, (300, 12)) * scale).astype(np.float32)
+    keys = np.array([f"s{i:03}" for i in rng.permutation(700)], object)
+    barred = rng.random((300, 700)) < 0.5
+    got = list(zip(*knn.block_top_k(np.arange(300), queries, keys, items, 3, ruled_out=lambda rows: barred[rows])))
+    want = []
+    for i, q in enumerate(queries.astype(float)):
+        distances = np.cumsum((items - q) ** 2, axis=1)[:, -1]
+        want += [(i, key, d) for d, key in sorted((d, key) for d, key, out in zip(distances, keys, barred[i]) if not out)[:3]]
+    assert got == want
