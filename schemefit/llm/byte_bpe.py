@@ -24,7 +24,7 @@ from schemefit.llm.merges import BulkMerger
 #: Up to this many bytes a piece is merged directly; longer ones are halved.
 LEAF_BYTES = 32
 #: Encoded pre-tokens a worker remembers before it starts afresh.
-CACHE_ENTRIES = 600_000
+CACHE_ENTRIES = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -152,7 +152,7 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None, text_col: s
 
         return encode
 
-    return map_texts(docs, F.col(text_col), docs.columns, "token_ids binary, n_tokens long", per_task)
+    return map_texts(docs, text_col, docs.columns, "token_ids binary, n_tokens long", per_task)
 
 
 def round_trip_digests(docs: DataFrame, vocabulary: str | None = None, text_col: str = "text") -> DataFrame:

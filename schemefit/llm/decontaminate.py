@@ -166,6 +166,6 @@ def find_contamination(
             ids, texts = shared.value
             return _search_texts(pattern_groups(texts), ids)
 
-        inputs = [F.col(text_col), F.col("hits"), F.col("items")]
+        inputs = [text_col, F.col("hits"), F.col("items")]
         out = map_texts(out, inputs, kept, "n_words long, n_hit long, hits binary, items array<string>", per_task)
     return out.withColumn("contaminated", F.col("n_hit") > 0).select(*kept, "n_words", "n_hit", "items", "contaminated")

@@ -246,7 +246,7 @@ def rate_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
 
     def measured(columns: list[str]) -> DataFrame:
         grouped = docs.withColumn("_group", group)
-        return map_texts(grouped, F.col(text_col), [*columns, "_group"], STATISTICS, lambda: statistics).withColumn("base_failed", failed)
+        return map_texts(grouped, text_col, [*columns, "_group"], STATISTICS, lambda: statistics).withColumn("base_failed", failed)
 
     estimates = group_estimates(stored(measured([]).where(~F.col("base_failed")).drop("base_failed"), "quality-statistics"))
     return (

@@ -9,7 +9,6 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from schemefit.llm.batches import map_texts
 
@@ -109,4 +108,4 @@ def scan_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
         return scan
 
-    return map_texts(docs, F.col(text_col), docs.columns, "secrets array<struct<start:long,end:long,kind:string>>", per_task)
+    return map_texts(docs, text_col, docs.columns, "secrets array<struct<start:long,end:long,kind:string>>", per_task)

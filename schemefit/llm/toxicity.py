@@ -196,4 +196,4 @@ def score_toxicity(docs: DataFrame, chain: ClassifierChain, text_col: str = "tex
         return score
 
     added = ", ".join(f"p_{c} double, is_{c} boolean" for c in chain.categories)
-    return map_texts(docs, F.col(text_col), docs.columns, added, per_task)
+    return map_texts(docs, text_col, docs.columns, added, per_task)
